@@ -94,9 +94,9 @@ def search_match(df: DataFrame, query: Column, regex: bool | Column = True, colu
     for c in cols:
         text = F.lower(F.col(f"`{c}`"))
         if isinstance(regex, Column):
-            term = F.when(regex, text.rlike(query)).otherwise(text.contains(query))
+            term = F.when(regex, F.regexp_like(text, query)).otherwise(text.contains(query))
         elif regex:
-            term = text.rlike(query)
+            term = F.regexp_like(text, query)
         else:
             term = text.contains(query)
         cond = term if cond is None else cond | term

@@ -51,30 +51,31 @@ def _section_of(gid) -> F.Column:
     )
 
 
-def report_partials(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+def report_partials(df: DataFrame, keys: tuple[str, ...] = (), merged: bool = False) -> DataFrame:
     """KPI partial sums per report section and group, for every ``keys`` group.
 
     One scan: grouping sets expand each row once per section before the
     map-side partial aggregation. Sections whose column the source lacks are
-    left out; the month section drops undated rows.
+    left out; the month section drops undated rows. With ``merged`` the input
+    already holds KPI partials (and a ``month`` column) and they are summed.
     """
     src = df
-    for m in ("sales", "profit", "quantity"):
-        if m not in src.columns:
-            src = src.withColumn(m, F.lit(None).cast("double"))
-    if "order_date" in src.columns:
-        src = src.withColumn("month", month_start(F.col("order_date")))
+    if not merged:
+        for m in ("sales", "profit", "quantity"):
+            if m not in src.columns:
+                src = src.withColumn(m, F.lit(None).cast("double"))
+        if "order_date" in src.columns:
+            src = src.withColumn("month", month_start(F.col("order_date")))
+    present = set(src.columns)
     for k in REPORT_KEYS:
         if k not in src.columns:
             src = src.withColumn(k, F.lit(None).cast("date" if k == "month" else "string"))
-    present = set(df.columns) | ({"month"} if "order_date" in df.columns else set())
     sets = [list(keys) + list(cols) for _, cols in REPORT_SECTIONS if set(cols) <= present]
-    grouped = (
-        src.groupingSets(sets, *keys, *REPORT_KEYS)
-        .agg(*kpi_partials(), F.grouping_id(*REPORT_KEYS).alias("_gid"))
-    )
+    aggs = merge_partials() if merged else kpi_partials()
+    grouped = src.groupingSets(sets, *keys, *REPORT_KEYS).agg(*aggs, F.grouping_id(*keys, *REPORT_KEYS).alias("_gid"))
     out = grouped.withColumn("section", _section_of(F.col("_gid")))
-    return out.where(~((F.col("section") == "month") & F.col("month").isNull())).drop("_gid")
+    out = out.where(~((F.col("section") == "month") & F.col("month").isNull())).drop("_gid")
+    return out.select(*keys, "section", *REPORT_KEYS, "_sales_sum", "_sales_n", "_profit_sum", "_quantity_sum")
 
 
 def zero_total(spark, keys_df: DataFrame | None = None, keys: tuple[str, ...] = ()) -> DataFrame:
@@ -110,7 +111,7 @@ def sales_report(df: DataFrame) -> DataFrame:
     'category', 'month' (dated rows only), 'quarter' and 'category_region'.
     Columns outside a section's grouping are null; null values are groups.
     """
-    parts = report_partials(df).select("section", *REPORT_KEYS, "_sales_sum", "_sales_n", "_profit_sum", "_quantity_sum")
+    parts = report_partials(df)
     if "quantity" not in df.columns:
         parts = parts.withColumn("_quantity_sum", F.lit(None).cast("double"))
     with_total = parts.unionByName(zero_total(df.sparkSession))
