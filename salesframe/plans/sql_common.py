@@ -49,9 +49,10 @@ END"""
 
 TEXT_COLS = ("order_date", "year", "quarter", "region", "category", "payment_mode", "customer", "qty", "price", "cost", "notes")
 
-PREPARED_TEXT_EXPORT_SQL = f"""
+_PREPARED_TEXT_TEMPLATE = f"""
 WITH tok AS (
-  SELECT line_id, export_file, exported_at, ingested_at, {', '.join(_tok(c) for c in TEXT_COLS)}
+  SELECT line_id, export_file, exported_at, ingested_at, {', '.join(_tok(c) for c in TEXT_COLS)},
+         {', '.join(f"{c} AS src_{c}" for c in TEXT_COLS)}
   FROM txn_export
 ), parsed AS (
   SELECT *, regexp_replace(order_date, '^\\s+|\\s+$', '', 'g') AS d,
@@ -61,7 +62,7 @@ WITH tok AS (
 ), dated AS (
   SELECT *, {ORDER_DATE_SQL} AS order_date_ts FROM parsed
 )
-SELECT line_id, export_file, exported_at, ingested_at, order_date AS order_date_raw,
+SELECT {{cells}}line_id, export_file, exported_at, ingested_at, order_date AS order_date_raw,
        order_date_ts AS order_date,
        coalesce(strftime(order_date_ts, '%Y-%m'), 'Unknown') AS month_label,
        CASE WHEN year_num = floor(year_num) AND abs(year_num) < 2147483648 THEN CAST(year_num AS INTEGER) END AS year,
@@ -74,6 +75,14 @@ FROM dated
 """
 
 
+PREPARED_TEXT_EXPORT_SQL = _PREPARED_TEXT_TEMPLATE.replace("{cells}", "")
+
+# The prepared rows with the untouched source cells beside them (``src_<column>``).
+TEXT_CELLS_SQL = _PREPARED_TEXT_TEMPLATE.replace(
+    "{cells}", "".join(f"src_{c}, " for c in TEXT_COLS) + "year_num, "
+)
+
+
 def with_prepared_text(select_sql: str) -> str:
     """A statement over ``prepared`` (the prepared text export) as one SQL text."""
     return f"WITH prepared AS ({PREPARED_TEXT_EXPORT_SQL})\n{select_sql}"
