@@ -19,16 +19,11 @@ ISO_DATE_TIME = (
     r"(?:[T ]([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}(?:\.[0-9]+)?))?(?:Z|[+-][0-9]{2}:?[0-9]{2})?)?$"
 )
 
-# The other accepted layouts, as (name, pattern, groups of year, month, day,
-# hour, minute, second); a group of 0 means the field is absent.
-OTHER_LAYOUTS = (
-    ("M/d/yyyy[ H:mm[:ss]]",
-     r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?: ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?)?$",
-     (3, 1, 2, 4, 5, 6)),
-    ("M/d/yy", r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$", (3, 1, 2, 0, 0, 0)),
-    ("yyyy/M/d", r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})$", (1, 2, 3, 0, 0, 0)),
-    ("yyyyMMdd", r"^([0-9]{4})([0-9]{2})([0-9]{2})$", (1, 2, 3, 0, 0, 0)),
-)
+# The other accepted layouts, tried in this order after the ISO form.
+MDY = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}( [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?$"   # M/d/yyyy[ H:mm[:ss]]
+MDYY = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}$"                                     # M/d/yy
+YMD_SLASH = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$"                                # yyyy/M/d
+YMD_COMPACT = r"^[0-9]{8}$"                                                     # yyyyMMdd
 
 # English month names and their three-letter abbreviations, January first.
 MONTH_NAMES = (
@@ -42,28 +37,48 @@ MONTH_ABBREVIATIONS = (
 UNKNOWN_MONTH = "Unknown"
 
 
-def _group(s: Column, pattern: str, idx: int, default: int = 0) -> Column:
-    if idx == 0:
-        return F.lit(default)
-    g = F.regexp_extract(s, pattern, idx)
-    return F.when(g != "", g).otherwise(F.lit(str(default)))
-
-
-def _from_layout(s: Column, pattern: str, groups: tuple[int, ...], two_digit_year: bool) -> Column:
-    y, m, d, hh, mi, ss = groups
-    year = _group(s, pattern, y).cast("int")
-    if two_digit_year:
-        year = year + 2000
-    return F.when(
-        s.rlike(pattern),
-        F.try_make_timestamp_ntz(
-            year,
-            _group(s, pattern, m).cast("int"),
-            _group(s, pattern, d).cast("int"),
-            _group(s, pattern, hh).cast("int"),
-            _group(s, pattern, mi).cast("int"),
-            _group(s, pattern, ss).cast("decimal(16,6)"),
-        ),
+def _int(c: Column) -> Column:
+    return c.cast("int")
+
+
+def _at(parts: Column, i: int) -> Column:
+    return F.coalesce(F.try_element_at(parts, F.lit(i)), F.lit("0"))
+
+
+def date_text(raw: Column) -> Column:
+    """The text that ``parse_date_text`` reads: missing tokens null, white space trimmed."""
+    return strip_space(null_missing(raw))
+
+
+def parse_date_text(s: Column) -> Column:
+    """Parse already trimmed order-date text; see ``parse_order_date``.
+
+    Pass a column reference (not a long expression): the text is read by
+    several branches, and a reference keeps the generated code small.
+    """
+    iso = F.when(
+        s.rlike(ISO_DATE_TIME),
+        F.regexp_replace(s, r"(Z|[+-][0-9]{2}:?[0-9]{2})$", "").try_cast("timestamp_ntz"),
+    )
+    fields = F.split(s, "[/ :]")
+
+    def ymd(y, m, d, hh=None, mi=None, ss=None):
+        zero = F.lit(0)
+        return F.try_make_timestamp_ntz(
+            _int(y), _int(m), _int(d),
+            _int(hh) if hh is not None else zero,
+            _int(mi) if mi is not None else zero,
+            _int(ss).cast("decimal(16,6)") if ss is not None else zero,
+        )
+
+    return F.coalesce(
+        iso,
+        F.when(s.rlike(MDY), ymd(F.element_at(fields, 3), F.element_at(fields, 1), F.element_at(fields, 2),
+                                 _at(fields, 4), _at(fields, 5), _at(fields, 6))),
+        F.when(s.rlike(MDYY), ymd(F.element_at(fields, 3).cast("int") + 2000, F.element_at(fields, 1),
+                                  F.element_at(fields, 2))),
+        F.when(s.rlike(YMD_SLASH), ymd(F.element_at(fields, 1), F.element_at(fields, 2), F.element_at(fields, 3))),
+        F.when(s.rlike(YMD_COMPACT), ymd(F.substring(s, 1, 4), F.substring(s, 5, 2), F.substring(s, 7, 2))),
     )
 
 
@@ -74,18 +89,10 @@ def parse_order_date(raw: Column) -> Column:
     space and ``H:mm``, ``H:mm:ss`` or ``H:mm:ss.fraction`` with an optional
     zone offset that is ignored (wall-clock time is kept); else ``M/d/yyyy``,
     ``M/d/yyyy H:mm``, ``M/d/yyyy H:mm:ss``, ``M/d/yy``, ``yyyy/M/d`` and
-    ``yyyyMMdd``. Each row is parsed on its own.
+    ``yyyyMMdd``. Each row is parsed on its own. For wide projections prefer
+    staging ``date_text`` as a column and calling ``parse_date_text`` on it.
     """
-    s = strip_space(null_missing(raw))
-    iso = F.when(
-        s.rlike(ISO_DATE_TIME),
-        F.regexp_replace(s, r"(Z|[+-][0-9]{2}:?[0-9]{2})$", "").try_cast("timestamp_ntz"),
-    )
-    others = [
-        _from_layout(s, pattern, groups, two_digit_year=(name == "M/d/yy"))
-        for name, pattern, groups in OTHER_LAYOUTS
-    ]
-    return F.coalesce(iso, *others)
+    return parse_date_text(date_text(raw))
 
 
 def _month_lookup() -> Column:

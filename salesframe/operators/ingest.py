@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesframe.functions.cells import plain_number, whole_number
-from salesframe.functions.dates import date_from_parts, month_label, month_number, parse_order_date
+from salesframe.functions.cells import null_missing, plain_number, whole_number
+from salesframe.functions.dates import date_from_parts, date_text, month_label, month_number, parse_date_text
 from salesframe.operators.conform import EXPORT_HEADER_ALIASES, LINE_PROFIT_SOURCE, LINE_SALES_SOURCE
 from salesframe.operators.selections import broadcast_if_small
 
@@ -36,39 +36,54 @@ def role_positions(headers: DataFrame, aliases=EXPORT_HEADER_ALIASES) -> DataFra
 
 
 def _cell(role: str) -> Column:
-    # Cells come from read_sales_csv semantics: missing-value tokens are null.
-    from salesframe.functions.cells import null_missing
-
+    # Cells follow read_sales_csv: missing-value tokens are null.
     return null_missing(F.try_element_at(F.col("fields"), F.col(f"_at_{role}")))
 
 
+def _c(role: str) -> Column:
+    return F.col(f"_c_{role}")
+
+
 def prepare_csv_rows(headers: DataFrame, rows: DataFrame, keys=("file_path", "line_no")) -> DataFrame:
-    """Prepared rows of CSV records, with ``keys`` kept in front."""
+    """Prepared rows of CSV records, with ``keys`` kept in front.
+
+    Cells are first staged as columns, then cleaned, so every cell is looked
+    up once however many rules read it.
+    """
     bound = rows.join(broadcast_if_small(role_positions(headers)), "file_path")
-    quantity, unit_price, cost_price = (plain_number(_cell(r)) for r in ("quantity", "unit_price", "cost_price"))
-    line_sales = F.when(F.col("_has_line_sales"), plain_number(_cell("sales"))).otherwise(quantity * unit_price)
-    prepared = bound.select(
-        *keys,
-        F.when(F.col("_at_order_date").isNotNull(), parse_order_date(_cell("order_date")))
+    cells = bound.select(
+        *keys, *[_cell(r).alias(f"_c_{r}") for r in EXPORT_HEADER_ALIASES],
+        date_text(_cell("order_date")).alias("_date_text"),
+        "_has_line_sales", "_has_line_profit",
+        *[F.col(f"_at_{r}") for r in ("order_date", "year", "month", "day", "sales", "profit")],
+    )
+    numbers = cells.select(
+        *keys, "_date_text", "_has_line_sales", "_has_line_profit",
+        *[F.col(f"_at_{r}") for r in ("order_date", "year", "month", "day", "sales", "profit")],
+        *[_c(r) for r in ("quarter", "region", "category", "payment_mode", "customer", "month")],
+        whole_number(_c("year")).alias("year"), whole_number(_c("day")).alias("_day"),
+        *[plain_number(_c(r)).alias(r) for r in ("quantity", "unit_price", "cost_price")],
+        plain_number(_c("sales")).alias("_sales_number"), plain_number(_c("profit")).alias("_profit_number"),
+    )
+    line_sales = F.when(F.col("_has_line_sales"), F.col("_sales_number")).otherwise(F.col("quantity") * F.col("unit_price"))
+    dated = numbers.select(
+        "*",
+        F.when(F.col("_at_order_date").isNotNull(), parse_date_text(F.col("_date_text")))
         .when(
             F.col("_at_year").isNotNull() & F.col("_at_month").isNotNull() & F.col("_at_day").isNotNull(),
-            date_from_parts(whole_number(_cell("year")), month_number(_cell("month")), whole_number(_cell("day"))),
+            date_from_parts(F.col("year"), month_number(_c("month")), F.col("_day")),
         ).alias("order_date"),
-        whole_number(_cell("year")).alias("year"),
-        *[_cell(r).alias(r) for r in ("quarter", "region", "category", "payment_mode", "customer")],
-        quantity.alias("quantity"), unit_price.alias("unit_price"), cost_price.alias("cost_price"),
         line_sales.alias("line_sales"),
-        "_has_line_profit", "_at_sales", "_at_profit",
-        _cell("sales").alias("_sales_text"), _cell("profit").alias("_profit_text"),
     )
-    line_profit = F.when(F.col("_has_line_profit"), plain_number(F.col("_profit_text"))).otherwise(
+    line_profit = F.when(F.col("_has_line_profit"), F.col("_profit_number")).otherwise(
         F.col("line_sales") - F.col("cost_price") * F.col("quantity")
     )
-    prepared = prepared.withColumn("line_profit", line_profit)
-    return prepared.select(
+    with_profit = dated.withColumn("line_profit", line_profit)
+    return with_profit.select(
         *keys,
-        "order_date", month_label(F.col("order_date")).alias("month_label"),
-        *PREPARED_CSV_COLUMNS[2:-2],
-        F.when(F.col("_at_sales").isNotNull(), plain_number(F.col("_sales_text"))).otherwise(F.col("line_sales")).alias("sales"),
-        F.when(F.col("_at_profit").isNotNull(), plain_number(F.col("_profit_text"))).otherwise(F.col("line_profit")).alias("profit"),
+        "order_date", month_label(F.col("order_date")).alias("month_label"), "year",
+        *[_c(r).alias(r) for r in ("quarter", "region", "category", "payment_mode", "customer")],
+        "quantity", "unit_price", "cost_price", "line_sales", "line_profit",
+        F.when(F.col("_at_sales").isNotNull(), F.col("_sales_number")).otherwise(F.col("line_sales")).alias("sales"),
+        F.when(F.col("_at_profit").isNotNull(), F.col("_profit_number")).otherwise(F.col("line_profit")).alias("profit"),
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampNTZType, TimestampType
 
 from salesframe.functions.cells import as_measure, null_missing, whole_number
-from salesframe.functions.dates import date_from_parts, month_label, month_number, parse_order_date
+from salesframe.functions.dates import date_from_parts, date_text, month_label, month_number, parse_date_text, parse_order_date
 from salesframe.operators.conform import conform_columns
 
 MEASURES = ("quantity", "unit_price", "cost_price")
@@ -42,10 +42,8 @@ def with_order_date(df: DataFrame) -> DataFrame:
     if "order_date" in cols:
         t = _type_of(df, "order_date")
         if isinstance(t, StringType):
-            return df.withColumns({
-                "order_date_raw": F.col("order_date"),
-                "order_date": parse_order_date(F.col("order_date")),
-            })
+            staged = df.withColumns({"order_date_raw": F.col("order_date"), "_date_text": date_text(F.col("order_date"))})
+            return staged.withColumn("order_date", parse_date_text(F.col("_date_text"))).drop("_date_text")
         if isinstance(t, (TimestampNTZType, TimestampType)):
             return df.withColumn("order_date", F.col("order_date").cast("timestamp_ntz"))
         return df.withColumn("order_date", F.col("order_date").cast("string").transform(parse_order_date))

@@ -7,7 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesframe.functions.cells import MISSING_TOKENS, plain_number, whole_number
-from salesframe.functions.dates import parse_order_date
+from salesframe.functions.dates import date_text, parse_date_text
+
+# Staged, trimmed order-date text (see ``with_date_text``).
+DATE_TEXT = "_date_text"
 
 # Source columns of the text export that the load check covers.
 CHECKED_COLUMNS = ("order_date", "year", "quarter", "region", "category", "payment_mode", "customer",
@@ -23,7 +26,7 @@ def is_unreadable(name: str) -> Column:
     """A present cell that preparation nonetheless turns into null."""
     c = F.col(name)
     if name == "order_date":
-        failed = parse_order_date(c).isNull()
+        failed = parse_date_text(F.col(DATE_TEXT)).isNull()
     elif name == "year":
         failed = whole_number(c).isNull()
     elif name in ("qty", "price", "cost"):
@@ -33,9 +36,14 @@ def is_unreadable(name: str) -> Column:
     return ~is_missing(c) & failed
 
 
+def with_date_text(df: DataFrame) -> DataFrame:
+    return df.withColumn(DATE_TEXT, date_text(F.col("order_date")))
+
+
 def export_quality(df: DataFrame, columns=CHECKED_COLUMNS) -> DataFrame:
     """(column_name, total_rows, missing_cells, unreadable_cells) in one pass over the export."""
     cols = [c for c in columns if c in df.columns]
+    df = with_date_text(df)
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for c in cols:
         aggs += [
@@ -59,7 +67,7 @@ def unparsed_rows(df: DataFrame) -> DataFrame:
         "bad_price": is_unreadable("price"),
         "bad_cost": is_unreadable("cost"),
     }
-    flagged = df.select("line_id", F.col("exported_at").cast("timestamp_ntz").alias("exported_at"), "export_file",
+    flagged = with_date_text(df).select("line_id", F.col("exported_at").cast("timestamp_ntz").alias("exported_at"), "export_file",
                         *[v.alias(k) for k, v in flags.items()])
     return flagged.where(F.col("bad_date") | F.col("bad_quantity") | F.col("bad_price") | F.col("bad_cost"))
 

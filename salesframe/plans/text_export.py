@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesframe.functions.cells import null_missing
-from salesframe.functions.dates import month_label, parse_order_date
+from salesframe.functions.dates import date_text, month_label, parse_date_text
 from salesframe.operators.prepare import prepare_text_export
 from salesframe.plans.sql_common import with_prepared_text
 from salesframe.sources.tables import new_output_dir, read_table, write_table
@@ -42,11 +42,11 @@ PREPARE_TEXT_EXPORT_SQL = with_prepared_text("SELECT * FROM prepared")
 def parsed_order_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order-date text and its parsed timestamp for every export row."""
     src = read_table(spark, tables_dir, TEXT_EXPORT)
-    raw = null_missing(F.col("order_date"))
-    return src.select(
+    staged = src.select(
         "line_id", F.col("exported_at").cast("timestamp_ntz").alias("exported_at"),
-        raw.alias("order_date_raw"), parse_order_date(raw).alias("order_date"),
+        null_missing(F.col("order_date")).alias("order_date_raw"), date_text(F.col("order_date")).alias("_date_text"),
     )
+    return staged.select("line_id", "exported_at", "order_date_raw", parse_date_text(F.col("_date_text")).alias("order_date"))
 
 
 PARSED_ORDER_DATE_SQL = with_prepared_text("SELECT line_id, exported_at, order_date_raw, order_date FROM prepared")
