@@ -8,6 +8,7 @@ matches a set pick, and 'All' or 'Unknown' are ordinary values.
 from __future__ import annotations
 
 from dataclasses import dataclass, fields
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,6 +75,24 @@ def text_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
 
 
+# Characters with a meaning in Java regular expressions; a pattern without any
+# of them matches exactly where its text occurs.
+REGEX_METACHARACTERS = set("\\^$.|?*+()[]{}")
+
+
+def is_plain_text(pattern: str) -> bool:
+    """Whether a regular expression is literal text (so ``find`` = substring search)."""
+    return not any(ch in REGEX_METACHARACTERS for ch in pattern)
+
+
+def pattern_match(text: Column, pattern: str, regex: bool) -> Column:
+    """Whether ``text`` contains a match of ``pattern``; literal patterns use a
+    substring search, which gives the same answer without the regex engine."""
+    if regex and not is_plain_text(pattern):
+        return text.rlike(pattern)
+    return text.contains(pattern)
+
+
 def normalise_query(query: str | None) -> str:
     """Search text as the explorer uses it: surrounding white space removed, lower case."""
     return (query or "").strip().lower()
@@ -87,12 +106,16 @@ def regex_is_valid(spark, pattern: str) -> bool:
     return checked["ok"] is not None
 
 
-def search_match(df: DataFrame, query: Column, regex: bool | Column = True, columns=None) -> Column:
-    """Whether some searched text, lower-cased, matches ``query`` (already normalised)."""
+def search_match(df: DataFrame, query: Column, regex: bool | Column = True, columns=None,
+                 lowered: bool = False) -> Column:
+    """Whether some searched text, lower-cased, matches ``query`` (already normalised).
+
+    With ``lowered`` the columns already hold lower-cased text.
+    """
     cols = columns or text_columns(df)
     cond = None
     for c in cols:
-        text = F.lower(F.col(f"`{c}`"))
+        text = F.col(f"`{c}`") if lowered else F.lower(F.col(f"`{c}`"))
         if isinstance(regex, Column):
             term = F.when(regex, F.regexp_like(text, query)).otherwise(text.contains(query))
         elif regex:
@@ -115,9 +138,10 @@ def search_text(df: DataFrame, query: str | None, regex: bool = True, columns=No
     cols = columns or text_columns(df)
     if not q or not cols:
         return df
-    if regex and not regex_is_valid(df.sparkSession, q):
+    if regex and not is_plain_text(q) and not regex_is_valid(df.sparkSession, q):
         raise ValueError(f"invalid search pattern: {q!r}")
-    return df.where(search_match(df, F.lit(q), regex, cols))
+    terms = [pattern_match(F.lower(F.col(f"`{c}`")), q, regex) for c in cols]
+    return df.where(F.coalesce(reduce(lambda a, b: a | b, terms), F.lit(False)))
 
 
 def numeric_columns(df: DataFrame, candidates=RANGE_COLUMNS) -> list[str]:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from salesframe.functions.cells import null_missing, plain_number, whole_number
 from salesframe.functions.dates import date_from_parts, date_text, month_label, month_number, parse_date_text
 from salesframe.operators.conform import EXPORT_HEADER_ALIASES, LINE_PROFIT_SOURCE, LINE_SALES_SOURCE
-from salesframe.operators.selections import broadcast_if_small
 
 PREPARED_CSV_COLUMNS = (
     "order_date", "month_label", "year", "quarter", "region", "category", "payment_mode", "customer",
@@ -50,7 +49,7 @@ def prepare_csv_rows(headers: DataFrame, rows: DataFrame, keys=("file_path", "li
     Cells are first staged as columns, then cleaned, so every cell is looked
     up once however many rules read it.
     """
-    bound = rows.join(broadcast_if_small(role_positions(headers)), "file_path")
+    bound = rows.join(role_positions(headers), "file_path")
     cells = bound.select(
         *keys, *[_cell(r).alias(f"_c_{r}") for r in EXPORT_HEADER_ALIASES],
         date_text(_cell("order_date")).alias("_date_text"),

@@ -27,13 +27,12 @@ def prepared_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def prepare_text_export_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Prepare the text export and write it as a Parquet table; returns the stored table.
 
-    One row per source row, repeats kept. The table is partitioned by
-    ``month_label`` so month picks prune files.
+    One row per source row, repeats kept. The write is narrow (no shuffle):
+    each task writes the prepared rows of its own input split, and Parquet
+    column statistics let later picks on month or region skip row groups.
     """
     out = output_dir or new_output_dir(spark, "prepared_text_export")
-    return write_table(prepared_text(spark, tables_dir), out, partition_by=["month_label"]).select(
-        *prepared_text(spark, tables_dir).columns
-    )
+    return write_table(prepared_text(spark, tables_dir), out)
 
 
 PREPARE_TEXT_EXPORT_SQL = with_prepared_text("SELECT * FROM prepared")

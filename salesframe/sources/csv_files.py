@@ -27,7 +27,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesframe.functions.cells import null_missing
-from salesframe.operators.selections import broadcast_if_small
 
 # A comma that is followed by an even number of quote characters, i.e. one
 # that lies outside any quoted field.
@@ -35,42 +34,38 @@ FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 BYTE_ORDER_MARK = "﻿"
 
-# Largest number of file splits or files broadcast to every task.
-MAX_BROADCAST_FILES = 200_000
-
-
 def _quote_count(c) -> F.Column:
     return F.length(c) - F.length(F.regexp_replace(c, '"', ""))
 
 
-def _split_prefix(lines: DataFrame, value: str, out: str) -> DataFrame:
-    """Add ``out`` = sum of ``value`` over all earlier lines of the same file.
+def _split_prefix(lines: DataFrame, sums: dict[str, str]) -> DataFrame:
+    """For each ``value -> out`` in ``sums``, add ``out`` = sum of ``value`` over
+    all earlier lines of the same file.
 
     Earlier lines of the same split are summed with a window bounded to the
-    split; earlier splits are summed on the table of splits and joined back.
+    split; earlier splits are summed on the small table of splits (one row per
+    file split) and joined back. Adaptive execution broadcasts that table
+    when its runtime size is small and shuffles it otherwise.
     """
-    split = Window.partitionBy("file_path", "block_start")
-    per_split = lines.groupBy("file_path", "block_start").agg(F.sum(value).alias("_in_split"))
-    before = per_split.withColumn(
-        "_before_split",
-        F.coalesce(
-            F.sum("_in_split").over(
-                Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).select("file_path", "block_start", "_before_split")
-    joined = lines.join(broadcast_if_small(before, MAX_BROADCAST_FILES), ["file_path", "block_start"])
-    within = F.coalesce(
-        F.sum(value).over(split.orderBy("_seq").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+    split = Window.partitionBy("file_path", "block_start").orderBy("_seq").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    per_split = lines.groupBy("file_path", "block_start").agg(*[F.sum(v).alias(f"_in_{v}") for v in sums])
+    before = per_split.select(
+        "file_path", "block_start",
+        *[F.coalesce(F.sum(f"_in_{v}").over(earlier), F.lit(0)).alias(f"_before_{v}") for v in sums],
+    )
+    joined = lines.join(before, ["file_path", "block_start"])
+    return joined.select(
+        *lines.columns,
+        *[(F.col(f"_before_{v}") + F.coalesce(F.sum(v).over(split), F.lit(0))).alias(out) for v, out in sums.items()],
     )
-    return joined.withColumn(out, F.col("_before_split") + within).drop("_before_split")
 
 
 def numbered_lines(spark: SparkSession, path: str, text: DataFrame | None = None) -> DataFrame:
-    """Physical lines of every file under ``path`` with their 1-based number in the file.
+    """Physical lines of every file under ``path``, numbered within their file.
 
-    Columns: file_path, block_start, _seq, line_index, value, _q (quote count).
+    Columns: file_path, block_start, _seq, value, _q (quote count parity),
+    line_index (1-based) and _quotes_before (quote parity sum of earlier lines).
     """
     src = text if text is not None else spark.read.option("lineSep", "\n").text(path)
     lines = src.select(
@@ -80,9 +75,8 @@ def numbered_lines(spark: SparkSession, path: str, text: DataFrame | None = None
         F.regexp_replace(F.col("value"), "\r$", "").alias("value"),
     ).checkpoint(eager=True)
     lines = lines.withColumn("_one", F.lit(1)).withColumn("_q", _quote_count(F.col("value")) % 2)
-    return _split_prefix(lines, "_one", "_lines_before").withColumn(
-        "line_index", F.col("_lines_before") + 1
-    ).drop("_lines_before", "_one")
+    numbered = _split_prefix(lines, {"_one": "_lines_before", "_q": "_quotes_before"})
+    return numbered.withColumn("line_index", F.col("_lines_before") + 1).drop("_lines_before", "_one")
 
 
 def csv_records(spark: SparkSession, path: str, text: DataFrame | None = None) -> DataFrame:
@@ -91,9 +85,9 @@ def csv_records(spark: SparkSession, path: str, text: DataFrame | None = None) -
     ``record_no`` counts records from 1 in file order, empty lines included;
     a record may span several lines when a quoted field holds line breaks.
     """
-    lines = _split_prefix(numbered_lines(spark, path, text), "_q", "_quotes_before")
+    lines = numbered_lines(spark, path, text)
     lines = lines.withColumn("_starts", F.when(F.col("_quotes_before") % 2 == 0, 1).otherwise(0))
-    lines = _split_prefix(lines, "_starts", "_records_before")
+    lines = _split_prefix(lines, {"_starts": "_records_before"})
     lines = lines.withColumn("record_no", F.col("_records_before") + F.col("_starts"))
     whole = (F.col("_starts") == 1) & (F.col("_q") == 0)
     single = lines.where(whole).select("file_path", "record_no", F.col("value").alias("record"))
@@ -145,7 +139,7 @@ def read_sales_csv(spark: SparkSession, path: str, text: DataFrame | None = None
     missing-value token are null. Header-only files give no rows.
     """
     headers, rows = csv_tables(spark, path, text)
-    joined = rows.join(broadcast_if_small(headers, MAX_BROADCAST_FILES), "file_path")
+    joined = rows.join(headers, "file_path")
     cells = joined.select(
         "file_path", "line_no", F.posexplode("names").alias("_pos", "column_name"), "fields"
     )

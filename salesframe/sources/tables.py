@@ -66,3 +66,17 @@ def local_path(path: str) -> str:
 def ensure_dir(path: str) -> None:
     if is_local_path(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a fact table over every core when its scan has fewer splits than cores.
+
+    A small file (or one with few Parquet row groups) is read by a handful of
+    tasks, which would leave most cores idle during the per-row parsing. A
+    large input already has more splits than cores and is returned unchanged,
+    so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
