@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampNTZType, TimestampType
 
-from salesframe.functions.cells import as_measure, null_missing, whole_number
+from salesframe.functions.cells import MISSING_TOKENS, as_measure, null_missing, whole_number
 from salesframe.functions.dates import date_from_parts, date_text, month_label, month_number, parse_date_text, parse_order_date
 from salesframe.operators.conform import conform_columns
 
@@ -141,13 +141,43 @@ FEED_EXPORT_COLUMNS = (
 )
 
 
-def prepare_text_export(raw: DataFrame) -> DataFrame:
+# Text picks that can be applied to the source cells before cleaning.
+SOURCE_TEXT_PICKS = ("region", "category", "payment_mode")
+
+
+def prefilter_text_picks(conformed: DataFrame, selection) -> DataFrame:
+    """Apply text picks to conformed source cells, before missing tokens are nulled.
+
+    For a pick that is not a missing token, ``cell = pick`` selects exactly
+    the rows whose cleaned value equals the pick, and unlike a comparison on
+    the cleaned value it is pushed down to the Parquet scan. A pick that is a
+    missing token can match nothing, since such cells become null.
+    """
+    cond = None
+    for name in SOURCE_TEXT_PICKS:
+        value = getattr(selection, name, None)
+        if value is None or name not in conformed.columns:
+            continue
+        term = F.lit(False) if value in MISSING_TOKENS else F.col(name) == F.lit(value)
+        cond = term if cond is None else cond & term
+    return conformed if cond is None else conformed.where(cond)
+
+
+def prepare_text_export(raw: DataFrame, selection=None) -> DataFrame:
     """Prepare the all-text point-of-sale export (every cell as read from CSV).
 
     Missing-value tokens become null first; text dimensions pass through
     unchanged (case, spaces and Unicode form are kept); the order date is parsed
-    from its text, which stays available as ``order_date_raw``.
+    from its text, which stays available as ``order_date_raw``. With a
+    ``selection``, only its rows are prepared: text picks are applied to the
+    source cells (so they reach the scan) and every pick is applied exactly
+    to the prepared rows.
     """
+    if selection is not None:
+        from salesframe.operators.filters import filter_sales
+
+        conformed = prefilter_text_picks(conform_columns(raw), selection)
+        return filter_sales(prepare_text_export(conformed), selection)
     out = prepare_sales(raw, null_tokens=True)
     return out.select(*[
         F.col(c).cast("timestamp_ntz").alias(c) if c in ("exported_at", "ingested_at") else F.col(c)

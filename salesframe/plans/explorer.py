@@ -26,7 +26,7 @@ def filter_sales(spark: SparkSession, tables_dir: str, region: str | None = "Wes
                  year: int | None = 2024, month_label: str | None = None) -> DataFrame:
     """Identifiers of the rows of one selection (default: West, Card, 2024)."""
     sel = Selection(region, category, payment_mode, year, month_label)
-    return filters.filter_sales(prepared_text(spark, tables_dir), sel).select("line_id", "exported_at")
+    return prepared_text(spark, tables_dir, sel).select("line_id", "exported_at")
 
 
 FILTER_SALES_SQL = with_prepared_text(
@@ -75,7 +75,8 @@ def explore_rows(spark: SparkSession, tables_dir: str, region: str | None = "Eas
                  regex: bool = True, column: str | None = "unit_price", lo: float | None = None,
                  hi: float | None = 50) -> DataFrame:
     """The explorer's listing for one request (default: East, 'gift', unit price up to 50)."""
-    rows = filters.explore_rows(prepared_text(spark, tables_dir), Selection(region=region), query, regex, column, lo, hi)
+    sel = Selection(region=region)
+    rows = filters.explore_rows(prepared_text(spark, tables_dir, sel), sel, query, regex, column, lo, hi)
     return rows.select("line_id", "exported_at")
 
 

@@ -23,8 +23,7 @@ def region_sales_in_year(spark: SparkSession, tables_dir: str, year: int = 2024)
 
     The year is the export's own year column, never the order date.
     """
-    rows = filter_sales(prepared_text(spark, tables_dir), Selection(year=year))
-    return metrics.sales_by_region(rows)
+    return metrics.sales_by_region(prepared_text(spark, tables_dir, Selection(year=year)))
 
 
 REGION_SALES_IN_YEAR_SQL = with_prepared_text(
@@ -253,8 +252,7 @@ KPI_CARDS_SQL = with_prepared_text(
 def sales_report(spark: SparkSession, tables_dir: str, region: str | None = "East",
                  year: int | None = 2025) -> DataFrame:
     """All panel totals of one selection (default: region 'East', year 2025)."""
-    rows = filter_sales(prepared_text(spark, tables_dir), Selection(region=region, year=year))
-    return reports.sales_report(rows)
+    return reports.sales_report(prepared_text(spark, tables_dir, Selection(region=region, year=year)))
 
 
 def report_sql(source: str, where: str = "TRUE") -> str:

@@ -19,9 +19,10 @@ from salesframe.sources.tables import new_output_dir, read_table, write_table
 TEXT_EXPORT = "txn_export"
 
 
-def prepared_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Prepared rows of the text export (lazy; no action)."""
-    return prepare_text_export(read_table(spark, tables_dir, TEXT_EXPORT))
+def prepared_text(spark: SparkSession, tables_dir: str, selection=None) -> DataFrame:
+    """Prepared rows of the text export (lazy; no action), optionally of one selection
+    whose text picks are pushed down to the scan."""
+    return prepare_text_export(read_table(spark, tables_dir, TEXT_EXPORT), selection)
 
 
 def prepare_text_export_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

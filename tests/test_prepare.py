@@ -127,3 +127,17 @@ def test_preparation_adds_no_shuffle(spark):
     plan = prepared_dirty(spark)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_source_prefilter_equals_filter_on_clean_values(spark, small_tables):
+    from collections import Counter
+
+    from salesframe.operators.filters import Selection, filter_sales
+    from salesframe.plans.text_export import prepared_text
+
+    for sel in (Selection(region="East"), Selection(region="NA"), Selection(region="All", category="Toys"),
+                Selection(payment_mode="Card", year=2024), Selection(region="East ")):
+        pushed = Counter(tuple(r) for r in prepared_text(spark, small_tables, sel).select("line_id", "exported_at").collect())
+        plain = Counter(tuple(r) for r in filter_sales(prepared_text(spark, small_tables), sel)
+                        .select("line_id", "exported_at").collect())
+        assert pushed == plain
