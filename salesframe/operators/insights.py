@@ -52,12 +52,16 @@ def _leader(df: DataFrame, key: str) -> DataFrame:
     return _rows(top, f"top_{key}", F.col(key), "sales", F.col("sales"), F.col("_total"), text)
 
 
-def _latest_month_change(df: DataFrame) -> DataFrame:
-    monthly = (
-        df.where(F.col("order_date").isNotNull())
-        .groupBy(month_start(F.col("order_date")).alias("month"))
+def _monthly_sales(df: DataFrame) -> DataFrame:
+    return (
+        df.groupBy(month_start(F.col("order_date")).alias("month"))
         .agg(F.coalesce(F.sum("sales"), F.lit(0.0)).alias("sales"))
+        .where(F.col("month").isNotNull())
     )
+
+
+def _latest_month_change(df: DataFrame) -> DataFrame:
+    monthly = _monthly_sales(df)
     w = Window.orderBy("month")
     with_prev = monthly.withColumn("_prev", F.lag("sales").over(w)).withColumn(
         "_rank", F.row_number().over(Window.orderBy(F.desc("month")))
@@ -72,11 +76,7 @@ def _latest_month_change(df: DataFrame) -> DataFrame:
 
 
 def _month_outliers(df: DataFrame) -> DataFrame:
-    monthly = (
-        df.where(F.col("order_date").isNotNull())
-        .groupBy(month_start(F.col("order_date")).alias("month"))
-        .agg(F.coalesce(F.sum("sales"), F.lit(0.0)).alias("sales"))
-    )
+    monthly = _monthly_sales(df)
     all_months = Window.partitionBy()
     scored = monthly.withColumn("_mean", F.avg("sales").over(all_months)).withColumn(
         "_sd", F.stddev_samp("sales").over(all_months)

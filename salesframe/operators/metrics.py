@@ -86,12 +86,17 @@ def region_share(df: DataFrame) -> DataFrame:
 
 def monthly(df: DataFrame, measure: str) -> DataFrame:
     """``measure`` per calendar month of the order date, oldest first; undated
-    rows are left out and months without rows are absent."""
+    rows are left out and months without rows are absent.
+
+    Undated rows are dropped as one group after the aggregation rather than
+    filtered before it: a filter on the parsed date would be pushed below the
+    projection and parse every date twice.
+    """
     require_columns(df, "order_date")
     return (
-        df.where(F.col("order_date").isNotNull())
-        .groupBy(month_start(F.col("order_date")).alias("month"))
+        df.groupBy(month_start(F.col("order_date")).alias("month"))
         .agg(sum0(measure).alias(measure))
+        .where(F.col("month").isNotNull())
         .orderBy("month")
     )
 
@@ -108,9 +113,9 @@ def monthly_by(df: DataFrame, key: str) -> DataFrame:
     """Monthly sales and profit for every value of ``key`` in one pass."""
     require_columns(df, key, "order_date")
     return (
-        df.where(F.col("order_date").isNotNull())
-        .groupBy(F.col(key), month_start(F.col("order_date")).alias("month"))
+        df.groupBy(F.col(key), month_start(F.col("order_date")).alias("month"))
         .agg(sum0("sales").alias("sales"), sum0("profit").alias("profit"))
+        .where(F.col("month").isNotNull())
     )
 
 
