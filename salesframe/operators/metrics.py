@@ -137,21 +137,62 @@ def category_hierarchy(df: DataFrame, within: tuple[str, ...] = ()) -> DataFrame
     Level 1 rows are category totals (region null) with their share of all
     categories; level 2 rows are observed (category, region) pairs with their
     share of the category. No grand-total row. Falls back to ``category_share``
-    when the source has no region column. The pairs are aggregated once; the
-    category level is summed from them, so the fact table is read one time.
+    when the source has no region column. Both levels come from one grouping-
+    sets aggregation (one scan, one shuffle); ``grouping_id`` tells a category
+    total from a pair whose region is null.
     """
     if "region" not in df.columns:
         return category_share(df, within)
     require_columns(df, "category", *within)
-    pairs = df.groupBy(*within, "category", "region").agg(F.sum("sales").alias("_s"))
-    leaves = pairs.select(*within, F.lit(2).alias("level"), "category", "region",
-                          F.coalesce(F.col("_s"), F.lit(0.0)).alias("sales"))
-    cats = pairs.groupBy(*within, "category").agg(F.sum("_s").alias("_s")).select(
-        *within, F.lit(1).alias("level"), "category", F.lit(None).cast("string").alias("region"),
+    keys = [*within, "category", "region"]
+    sets = [[*within, "category", "region"], [*within, "category"]]
+    grouped = df.groupingSets(sets, *keys).agg(
+        F.sum("sales").alias("_s"), F.grouping_id(*keys).alias("_gid")
+    )
+    tree = grouped.select(
+        *within,
+        F.when(F.col("_gid") == 0, F.lit(2)).otherwise(F.lit(1)).alias("level"),
+        "category", "region",
         F.coalesce(F.col("_s"), F.lit(0.0)).alias("sales"),
     )
-    tree = leaves.unionByName(cats)
     parent = F.when(
         F.col("level") == 1, F.sum("sales").over(Window.partitionBy(*within, "level"))
     ).otherwise(F.sum("sales").over(Window.partitionBy(*within, "level", "category")))
     return tree.withColumn("share", F.try_divide(F.col("sales"), parent)).select(*within, *HIERARCHY_COLUMNS)
+
+
+def returns_by(df: DataFrame, *keys: str) -> DataFrame:
+    """Returns (lines with negative quantity) per group of ``keys``.
+
+    lines: lines with a quantity; return_lines: those below 0; return_share:
+    their fraction (null without lines); returned_sales: sales of the return
+    lines (negative, 0 when none).
+    """
+    require_columns(df, "quantity", *keys)
+    is_return = F.col("quantity") < 0
+    grouped = df.groupBy(*keys).agg(
+        F.count("quantity").alias("lines"),
+        F.count_if(is_return).alias("return_lines"),
+        F.sum(F.when(is_return, F.col("sales"))).alias("_returned"),
+    )
+    return grouped.select(
+        *keys, "lines", "return_lines",
+        F.try_divide(F.col("return_lines").cast("double"), F.col("lines").cast("double")).alias("return_share"),
+        F.coalesce(F.col("_returned"), F.lit(0.0)).alias("returned_sales"),
+    )
+
+
+def margins_by(df: DataFrame, *keys: str) -> DataFrame:
+    """Profit margin per group of ``keys`` over lines that have both sales and profit.
+
+    sales and profit are those lines' sums (0 when none); margin = profit /
+    sales, signed, null when sales is 0.
+    """
+    require_columns(df, *keys)
+    both = F.col("sales").isNotNull() & F.col("profit").isNotNull()
+    grouped = df.groupBy(*keys).agg(
+        F.sum(F.when(both, F.col("sales"))).alias("_s"), F.sum(F.when(both, F.col("profit"))).alias("_p")
+    )
+    sales = F.coalesce(F.col("_s"), F.lit(0.0))
+    profit = F.coalesce(F.col("_p"), F.lit(0.0))
+    return grouped.select(*keys, sales.alias("sales"), profit.alias("profit"), F.try_divide(profit, sales).alias("margin"))

@@ -274,3 +274,32 @@ SELECT 'total', NULL, NULL, NULL, NULL, {_KPIS} FROM sel
 
 
 SALES_REPORT_SQL = with_prepared_text(report_sql("prepared", "region = 'East' AND year = 2025"))
+
+
+def returns_by_category_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Return lines (negative quantity), their share of lines and the sales they
+    give back, per observed (category, region) pair."""
+    return metrics.returns_by(prepared_text(spark, tables_dir), "category", "region")
+
+
+RETURNS_BY_CATEGORY_REGION_SQL = with_prepared_text(
+    "SELECT category, region, count(quantity) AS lines, count(*) FILTER (WHERE quantity < 0) AS return_lines, "
+    "CASE WHEN count(quantity) = 0 THEN NULL ELSE (count(*) FILTER (WHERE quantity < 0)) / count(quantity) END "
+    "AS return_share, coalesce(sum(sales) FILTER (WHERE quantity < 0), 0) AS returned_sales "
+    "FROM prepared GROUP BY category, region"
+)
+
+
+def margin_by_category_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profit margin per observed (category, region) pair, over lines with sales and profit."""
+    return metrics.margins_by(prepared_text(spark, tables_dir), "category", "region")
+
+
+MARGIN_BY_CATEGORY_REGION_SQL = with_prepared_text(
+    "SELECT category, region, coalesce(sum(sales) FILTER (WHERE sales IS NOT NULL AND profit IS NOT NULL), 0) AS sales, "
+    "coalesce(sum(profit) FILTER (WHERE sales IS NOT NULL AND profit IS NOT NULL), 0) AS profit, "
+    "CASE WHEN coalesce(sum(sales) FILTER (WHERE sales IS NOT NULL AND profit IS NOT NULL), 0) = 0 THEN NULL "
+    "ELSE coalesce(sum(profit) FILTER (WHERE sales IS NOT NULL AND profit IS NOT NULL), 0) "
+    "/ sum(sales) FILTER (WHERE sales IS NOT NULL AND profit IS NOT NULL) END AS margin "
+    "FROM prepared GROUP BY category, region"
+)

@@ -74,9 +74,10 @@ def close(a, b) -> bool:
 
 def assert_same(spark_df, tables_dir: str, sql: str) -> None:
     """Spark and DuckDB agree as multisets of rows (floats to ~7 significant digits)."""
-    expected = duck_rows(duckdb_result(tables_dir, sql))
+    reference = duckdb_result(tables_dir, sql)
+    assert list(spark_df.columns) == list(reference.columns)
+    expected = duck_rows(reference)
     got = spark_rows(spark_df)
     assert len(got) == len(expected), f"row count {len(got)} != {len(expected)}"
-    assert list(spark_df.columns) == [c for c in duckdb_result(tables_dir, sql + " LIMIT 0").columns] or True
     for g, e in zip(got, expected):
         assert len(g) == len(e) and all(close(x, y) for x, y in zip(g, e)), f"{g} != {e}"
