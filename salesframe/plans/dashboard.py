@@ -11,7 +11,7 @@ from salesframe.plans.panels import report_sql
 from salesframe.plans.sql_common import with_prepared_text
 from salesframe.plans.text_export import TEXT_EXPORT, require_rows
 from salesframe.sources.paths import join_path
-from salesframe.sources.tables import new_output_dir, read_table, write_table
+from salesframe.sources.tables import new_output_dir, read_table, spread_small_input, write_table
 
 
 def dashboard_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -23,7 +23,7 @@ def dashboard_report(spark: SparkSession, tables_dir: str, output_dir: str | Non
     """
     out = output_dir or new_output_dir(spark, "dashboard")
     src = require_rows(read_table(spark, tables_dir, TEXT_EXPORT), TEXT_EXPORT)
-    prepared = write_table(prepare_text_export(src), join_path(out, "prepared"))
+    prepared = write_table(prepare_text_export(spread_small_input(src)), join_path(out, "prepared"))
     write_table(filter_options(prepared), join_path(out, "filter_options"))
     return write_table(sales_report(prepared), join_path(out, "report"))
 

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from salesframe.operators import quality
 from salesframe.plans.sql_common import TEXT_CELLS_SQL, TOKENS_SQL, with_prepared_text
 from salesframe.plans.text_export import TEXT_EXPORT, prepared_text
-from salesframe.sources.tables import new_output_dir, read_table, write_table
+from salesframe.sources.tables import new_output_dir, read_table, spread_small_input, write_table
 
 
 def export_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per checked source column: rows, missing cells and unreadable cells."""
-    return quality.export_quality(read_table(spark, tables_dir, TEXT_EXPORT))
+    return quality.export_quality(spread_small_input(read_table(spark, tables_dir, TEXT_EXPORT)))
 
 
 def _present(c: str) -> str:
@@ -77,7 +77,7 @@ def latest_line_versions(spark: SparkSession, tables_dir: str, table_dir: str |
     table is written to a fresh folder beside it and returned, so a failed
     run never leaves a half-written table behind.
     """
-    incoming = prepared_text(spark, tables_dir)
+    incoming = prepared_text(spark, tables_dir, spread=True)
     current = None
     if table_dir is not None and _exists(spark, table_dir):
         current = spark.read.parquet(table_dir)

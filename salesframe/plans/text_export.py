@@ -14,15 +14,21 @@ from salesframe.functions.cells import null_missing
 from salesframe.functions.dates import date_text, month_label, parse_date_text
 from salesframe.operators.prepare import prepare_text_export
 from salesframe.plans.sql_common import with_prepared_text
-from salesframe.sources.tables import new_output_dir, read_table, write_table
+from salesframe.sources.tables import new_output_dir, read_table, spread_small_input, write_table
 
 TEXT_EXPORT = "txn_export"
 
 
-def prepared_text(spark: SparkSession, tables_dir: str, selection=None) -> DataFrame:
+def prepared_text(spark: SparkSession, tables_dir: str, selection=None, spread: bool = False) -> DataFrame:
     """Prepared rows of the text export (lazy; no action), optionally of one selection
-    whose text picks are pushed down to the scan."""
-    return prepare_text_export(read_table(spark, tables_dir, TEXT_EXPORT), selection)
+    whose text picks are pushed down to the scan.
+
+    ``spread`` is for jobs that clean every column: a source read by fewer
+    tasks than there are cores is spread over all cores before cleaning (a
+    no-op for large inputs).
+    """
+    raw = read_table(spark, tables_dir, TEXT_EXPORT)
+    return prepare_text_export(spread_small_input(raw) if spread else raw, selection)
 
 
 def prepare_text_export_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -33,7 +39,7 @@ def prepare_text_export_job(spark: SparkSession, tables_dir: str, output_dir: st
     column statistics let later picks on month or region skip row groups.
     """
     out = output_dir or new_output_dir(spark, "prepared_text_export")
-    return write_table(prepared_text(spark, tables_dir), out)
+    return write_table(prepared_text(spark, tables_dir, spread=True), out)
 
 
 PREPARE_TEXT_EXPORT_SQL = with_prepared_text("SELECT * FROM prepared")

@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
 
 from fixtures import DIRTY_ROWS
 from salesframe.streaming.ingest import start_csv_file_ingest, read_batches, start_text_export_ingest
