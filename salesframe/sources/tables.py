@@ -38,12 +38,13 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet to ``path`` and return the written table.
+    """Write ``df`` as Parquet to a new folder ``path`` and return the written table.
 
+    The folder must not exist yet: nothing already stored is ever replaced.
     Reading the written table back cuts the lineage: later actions start from
     the stored files, not from a recomputation of the whole plan.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

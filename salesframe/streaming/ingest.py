@@ -47,8 +47,9 @@ def start_csv_file_ingest(spark: SparkSession, landing_dir: str, table_dir: str,
 
     The file source hands every file to exactly one micro-batch and records
     it in the checkpoint. Each batch is parsed with the per-file-header CSV
-    reader and written to ``table_dir/batch=<id>`` with overwrite, so a batch
-    replayed after a failure replaces its own output instead of doubling it.
+    reader and written to its own folder ``table_dir/batch=<id>``; a batch
+    replayed after a restart finds its folder committed and is skipped, so
+    no file is stored twice and nothing is deleted.
     """
     reader = spark.readStream.option("lineSep", "\n")
     if max_files_per_batch:
@@ -56,14 +57,22 @@ def start_csv_file_ingest(spark: SparkSession, landing_dir: str, table_dir: str,
     lines = reader.text(landing_dir).select("value", "_metadata")
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        target = join_path(table_dir, f"batch={batch_id}")
+        if committed(batch.sparkSession, target):
+            return  # replay of a batch whose files are already stored
         headers, rows = csv_tables(batch.sparkSession, landing_dir, text=batch)
-        prepared = prepare_csv_rows(headers, rows)
-        prepared.write.mode("overwrite").parquet(join_path(table_dir, f"batch={batch_id}"))
+        prepare_csv_rows(headers, rows).write.mode("append").parquet(target)
 
     writer = lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now, interval).start()
 
 
+def committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write into ``folder`` has completed (its success marker exists)."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(join_path(folder, "_SUCCESS"))
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
 def read_batches(spark: SparkSession, table_dir: str) -> DataFrame:
     """The table written by ``start_csv_file_ingest`` (batch folders combined)."""
     return spark.read.parquet(table_dir).drop("batch")

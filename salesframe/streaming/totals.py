@@ -5,7 +5,8 @@ deduplication on ``receipt_line_id`` (state kept in the checkpoint; a
 watermark may bound it when redeliveries are known to arrive within a delay).
 Late lines are never dropped: the aggregates have no watermark and are
 emitted in complete mode, whose result is small (one row, or one row per
-month) and overwritten by each batch.
+month); each batch stores it as a new snapshot folder ``batch=<id>`` and
+``read_latest`` returns the newest one.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 from salesframe.functions.dates import month_start
 from salesframe.functions.kpis import kpi_partials, kpi_values
 from salesframe.operators.prepare import prepare_feed_export
+from salesframe.sources.paths import join_path
+from salesframe.streaming.ingest import committed
 
 
 def distinct_feed_lines(spark: SparkSession, landing_dir: str, schema: StructType,
@@ -32,18 +35,28 @@ def distinct_feed_lines(spark: SparkSession, landing_dir: str, schema: StructTyp
     return lines.dropDuplicates(["receipt_line_id"])
 
 
-def _overwrite_to(table_dir: str):
+def _snapshot_to(table_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_dir)
+        target = join_path(table_dir, f"batch={batch_id}")
+        if committed(batch.sparkSession, target):
+            return  # replay of a batch whose snapshot is already stored
+        batch.write.mode("append").parquet(target)
 
     return write
 
 
+def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest snapshot written by a running-total stream."""
+    snapshots = spark.read.parquet(table_dir)
+    latest = snapshots.agg(F.max("batch").alias("batch"))
+    return snapshots.join(latest, "batch").drop("batch")
+
+
 def _start(result: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool,
            interval: str | None) -> StreamingQuery:
     writer = (
         result.writeStream.outputMode("complete")
-        .foreachBatch(_overwrite_to(table_dir))
+        .foreachBatch(_snapshot_to(table_dir))
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval or "1 minute")

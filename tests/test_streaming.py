@@ -5,7 +5,7 @@ import os
 
 from fixtures import DIRTY_ROWS
 from salesframe.streaming.ingest import start_csv_file_ingest, read_batches, start_text_export_ingest
-from salesframe.streaming.totals import start_feed_kpis
+from salesframe.streaming.totals import read_latest, start_feed_kpis
 
 TEXT_SCHEMA = ("line_id bigint, export_file string, exported_at timestamp, ingested_at timestamp, order_date string, "
                "year string, quarter string, region string, category string, payment_mode string, customer string, "
@@ -50,7 +50,7 @@ def test_feed_kpis_count_redelivered_lines_once(spark, workdir):
     run(start_feed_kpis(spark, landing + "/*", table, ck, spark.createDataFrame([], schema).schema))
     spark.createDataFrame([line(1, 10.0), line(3, 5.0)], schema).write.parquet(os.path.join(landing, "b2"))
     run(start_feed_kpis(spark, landing + "/*", table, ck, spark.createDataFrame([], schema).schema))
-    k = spark.read.parquet(table).first()
+    k = read_latest(spark, table).first()
     assert (k.total_sales, k.total_profit, k.avg_sales, k.total_quantity) == (15.0, 3.0, 7.5, 3.0)
 
 
