@@ -1,9 +1,10 @@
 """Joining documents whose sets of word n-grams have a high Jaccard similarity.
 
 Prefix filtering: with every set sorted rare n-grams first, two similar sets
-share an n-gram among their first few. Only these prefixes are joined. Length,
-positional and suffix filters drop most of the pairs that meet there; each pair
-that is left is verified once on the whole sets.
+share an n-gram among their first few. Only these prefixes are joined. Length and
+positional filters drop most of the pairs that meet there. A suffix filter
+compares a part of the two sets; each pair that is left is verified once on the
+whole sets.
 
 Groups of near copies would meet in all pairs. So every prefix n-gram first
 links its documents to one of them, the one with the fewest rarer n-grams;
@@ -83,22 +84,11 @@ def document_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_key long")
 
 
-#: Ranges of hash values whose n-grams are counted apart in a set's profile, a byte each.
-_PROFILE = 8
-
-
-def profile(grams: np.ndarray) -> int:
-    """How many n-grams of a sorted set fall in each of eight hash ranges, up to 255."""
-    edges = np.searchsorted(grams, (np.arange(1, _PROFILE, dtype=np.uint64) << np.uint64(61)))
-    counts = np.minimum(np.diff(edges, prepend=0, append=len(grams)), 255).astype(np.uint8)
-    return int.from_bytes(counts.tobytes(), "little", signed=True)
-
-
 def prefixes(docs: DataFrame, width: int, percent: int, counts: np.ndarray) -> DataFrame:
     """The rarest n-grams of each set, as many as a similar set must share one of.
 
-    Per n-gram: ``gram``, ``set_key``, ``size``, ``position`` in the set's
-    rare-first order, and the set's ``profile``. Equal sets in one task count once.
+    Per n-gram: ``gram``, ``set_key``, ``size`` and ``position`` in the set's
+    rare-first order. Equal sets in one task count once.
     """
     table = docs.sparkSession.sparkContext.broadcast(counts)
 
@@ -107,7 +97,7 @@ def prefixes(docs: DataFrame, width: int, percent: int, counts: np.ndarray) -> D
         for batch in batches:
             for _, grams, bounds in _sets_in(batch, width):
                 rarity = table.value[bucket(grams)]
-                parts, sizes, keys, profiles = [], [], [], []
+                parts, sizes, keys = [], [], []
                 for s, e in zip(bounds.tolist(), bounds[1:].tolist()):
                     if s == e or (key := set_key(grams[s:e])) in seen:
                         continue
@@ -117,7 +107,6 @@ def prefixes(docs: DataFrame, width: int, percent: int, counts: np.ndarray) -> D
                     parts.append(grams[s:e][order].view(np.int64))
                     sizes.append(n)
                     keys.append(key)
-                    profiles.append(profile(grams[s:e]))
                 if parts:
                     lengths = [len(p) for p in parts]
                     yield pa.RecordBatch.from_arrays(
@@ -126,67 +115,60 @@ def prefixes(docs: DataFrame, width: int, percent: int, counts: np.ndarray) -> D
                             pa.array(np.repeat(np.array(keys, np.int64), lengths)),
                             pa.array(np.repeat(np.array(sizes, np.int32), lengths)),
                             pa.array(np.concatenate([np.arange(k, dtype=np.int32) for k in lengths])),
-                            pa.array(np.repeat(np.array(profiles, np.int64), lengths)),
                         ],
-                        ["gram", "set_key", "size", "position", "profile"],
+                        ["gram", "set_key", "size", "position"],
                     )
 
-    return docs.select("doc_id", "text").mapInArrow(
-        run, "gram long, set_key long, size int, position int, profile long"
-    )
+    return docs.select("doc_id", "text").mapInArrow(run, "gram long, set_key long, size int, position int")
 
 
-def may_match(x: str, y: str, percent: int) -> Column:
-    """Length, positional and suffix filter for two prefix rows of one n-gram.
+def may_match(size: tuple[str, str], position: tuple[str, str], percent: int) -> Column:
+    """Length and positional filter for two sets that meet at an n-gram.
 
     Exact for the rarest n-gram that both sets hold: what stands before it in
-    either set is not shared. The suffix filter adds up, over ranges of hash
-    values, the most that both sets can share there.
+    either set is not shared.
     """
-    c = lambda side, name: F.col(f"{side}.{name}")
-    total = c(x, "size") + c(y, "size")
-    enough = lambda shared: shared * (100 + percent) >= total * percent
-    longer, shorter = F.greatest(c(x, "size"), c(y, "size")), F.least(c(x, "size"), c(y, "size"))
-    after = F.least(c(x, "size") - c(x, "position"), c(y, "size") - c(y, "position"))
-    shared = F.lit(0)
-    for k in range(_PROFILE):
-        p, q = (F.shiftright(c(s, "profile"), 8 * k).bitwiseAND(F.lit(255)) for s in (x, y))
-        shared = shared + F.when((p == 255) & (q == 255), shorter).otherwise(F.least(p, q))
-    return (shorter * 100 >= longer * percent) & enough(after) & enough(shared)
-
-
-def verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of doc_id in ``pairs`` whose whole n-gram sets are similar enough.
-
-    Documents in no pair are left out while reading, by a table of fixed size.
+    m, n = map(F.col, size)
+    p, q = map(F.col, position)
+    return (F.least(m, n) * 100 >= F.greatest(m, n) * percent) & (F.least(m - p, n - q) * (100 + percent) >= (m + n) * percent)
+
+
+def compared(pairs: DataFrame, docs: DataFrame, width: int, percent: int, share: int) -> DataFrame:
+    """The pairs (a, b) whose n-grams with hashes in the lowest ``share``-th do not differ too much.
+
+    Two sets of m and n n-grams are similar enough if they differ in at most a
+    certain part of m + n. So with share 1 the answer is exact, and with a larger
+    one no similar pair is lost. Documents in no pair are left out while reading,
+    by a table of fixed size.
     """
+    context = docs.sparkSession.sparkContext
+    hashed = lambda batch: wc.mixed(batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64) + np.uint64(1))
     ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
-    hashed = lambda ids: wc.mixed(ids.view(np.uint64) + np.uint64(1))
-    wanted = bucket_counts(ends, lambda batch: [hashed(batch.column(0).to_numpy(zero_copy_only=False))]) > 0
-    wanted = docs.sparkSession.sparkContext.broadcast(wanted)
-    schema = pa.schema([("doc_id", pa.int64()), ("grams", pa.binary())])
+    wanted = context.broadcast(bucket_counts(ends, lambda batch: [hashed(batch)]) > 0)
+    schema = pa.schema([("doc_id", pa.int64()), ("size", pa.int32()), ("grams", pa.binary())])
+    limit = np.uint64(((1 << 64) - 1) // share)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(pa.array(wanted.value[bucket(hashed(batch.column(0).to_numpy(zero_copy_only=False)))]))
+            batch = batch.filter(pa.array(wanted.value[bucket(hashed(batch))]))
             for ids, grams, bounds in _sets_in(batch, width):
-                b = bounds.tolist()
-                yield _columns([(d, grams[s:e].tobytes()) for d, s, e in zip(ids, b, b[1:])], schema)
+                rows = []
+                for d, s, e in zip(ids, bounds.tolist(), bounds[1:].tolist()):
+                    rows.append((d, e - s, grams[s : s + np.searchsorted(grams[s:e], limit, "right")].tobytes()))
+                yield _columns(rows, schema)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                x, y = (x, y) if len(x) < len(y) else (y, x)
-                shared = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
-                keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
+            for m, n, x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), batch.column(4), batch.column(5)):
+                x, y = (np.frombuffer(z.as_buffer(), np.uint64) for z in (x, y))
+                shared = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum()) if len(y) else 0
+                keep.append((100 + percent) * (len(x) + len(y) - 2 * shared) <= (100 - percent) * (m + n))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    texts = docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(sets, "doc_id long, grams binary")
-    one, other = texts.toDF("a", "grams_a"), texts.toDF("b", "grams_b")
-    both = pairs.join(one, "a").join(other, "b").select("a", "b", "grams_a", "grams_b")
-    return both.mapInArrow(compare, "a long, b long")
+    read = docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(sets, "doc_id long, size int, grams binary")
+    both = pairs.join(read.toDF("a", "m", "x"), "a").join(read.toDF("b", "n", "y"), "b")
+    return both.select("a", "b", "m", "n", "x", "y").mapInArrow(compare, "a long, b long")
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -212,24 +194,29 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         rare.join(met, "gram").join(classes, "set_key").drop("set_key").distinct(), "shared"
     )
 
+    def verified(pairs: DataFrame, name: str) -> DataFrame:
+        pairs = stored(pairs.distinct(), f"{name}_pairs")
+        # suffix filter: a quarter of the hash values already tells most unlike sets apart
+        left = stored(compared(pairs, docs, width, percent, share=4), f"{name}_left")
+        return stored(compared(left, docs, width, percent, share=1), f"{name}_links")
+
     order = F.shiftleft(F.col("position").cast("long"), 40) + F.pmod(F.xxhash64("id"), F.lit(1 << 40))
-    hubs = crowded.groupBy("gram").agg(F.min_by("id", order).alias("hub"), F.min_by("size", order).alias("hub_size"))
+    hubs = crowded.groupBy("gram").agg(*(F.min_by(c, order).alias(f"hub_{c}") for c in ("id", "size", "position")))
     crowded = crowded.join(hubs, "gram")
-    close = F.least("size", "hub_size") * 100 >= F.greatest("size", "hub_size") * percent
-    first = stored(crowded.where(close & (F.col("id") != F.col("hub"))).select(*pair("id", "hub")).distinct(), "hub_pairs")
-    links = stored(verified(first, docs, width, percent), "hub_links")
+    near = (F.col("id") != F.col("hub_id")) & may_match(("size", "hub_size"), ("position", "hub_position"), percent)
+    links = verified(crowded.where(near).select(*pair("id", "hub_id")), "hub")
     groups = stored(connected_components(links), "hub_groups")
 
     placed = (
         crowded.join(groups.toDF("id", "of_id"), "id", "left")
-        .join(groups.toDF("hub", "of_hub"), "hub", "left")
-        .withColumns({"of_id": F.coalesce("of_id", "id"), "of_hub": F.coalesce("of_hub", "hub")})
+        .join(groups.toDF("hub_id", "of_hub"), "hub_id", "left")
+        .withColumns({"of_id": F.coalesce("of_id", "id"), "of_hub": F.coalesce("of_hub", "hub_id")})
     )
     apart = placed.where("of_id <> of_hub").alias("x").join(placed.alias("y"), "gram").where(
-        (F.col("x.of_id") != F.col("y.of_id")) & (F.col("y.id") != F.col("x.hub")) & may_match("x", "y", percent)
+        (F.col("x.of_id") != F.col("y.of_id")) & (F.col("y.id") != F.col("x.hub_id"))
+        & may_match(("x.size", "y.size"), ("x.position", "y.position"), percent)
     )
-    second = stored(apart.select(*pair("x.id", "y.id")).distinct(), "other_pairs")
-    more = stored(verified(second, docs, width, percent), "other_links")
+    more = verified(apart.select(*pair("x.id", "y.id")), "other")
     groups = connected_components(groups.toDF("a", "b").unionByName(more)).toDF("id", "group")
 
     member = sets.join(classes, "set_key", "left").join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
