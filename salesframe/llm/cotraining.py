@@ -93,7 +93,7 @@ def views(texts: list[str], sources: list, languages: list) -> tuple[Features, F
 
 def fit(texts: list[str], sources: list, languages: list, labels: np.ndarray) -> Model:
     """Co-train both views on documents with labels 1 (good), 0 (bad) or nan (none)."""
-    seen = [views(texts[p], sources[p], languages[p]) for p in wc.chunks([len(t) for t in texts])]
+    seen = [views(texts[p], sources[p], languages[p]) for p in [*wc.chunks([len(t) for t in texts])] or [slice(0, 0)]]
     both = [Features.joined(parts) for parts in zip(*seen)]
     known = labels == labels
     test = known & (np.arange(len(labels)) % 4 == 0)  # for calibration

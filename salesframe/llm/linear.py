@@ -54,7 +54,7 @@ def fit_logistic(
     features: Features, wanted: np.ndarray, importance: np.ndarray, penalty: float, rounds: int = 300, rate: float = 0.3
 ) -> tuple[np.ndarray, float]:
     """Weights and intercept for probabilities ``wanted``, with a quadratic penalty; fixed rounds of Adam."""
-    weights, total = np.zeros(features.dims + 1), importance.sum()
+    weights, total = np.zeros(features.dims + 1), max(importance.sum(), 1e-9)
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for k in range(1, rounds + 1):
         error = (sigmoid(features.dot(weights[:-1]) + weights[-1]) - wanted) * importance / total

@@ -201,7 +201,7 @@ def edit_stability(docs: DataFrame) -> DataFrame:
     )
     ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = rows.select(F.percentile_approx("_order", [k / ranges for k in range(1, ranges)], 20 * ranges)).first()[0]
-    splits = [-math.inf, *sorted(set(cuts or [])), math.inf]
+    splits = [-math.inf, *sorted(set(cuts or [0.0])), math.inf]
     deal = Bucketizer(splits=splits, inputCol="_order", outputCol="_range").transform
     firsts = sorted(deal(rows.select("_order")).groupBy("_range").agg(F.max("_order").alias("_order")).collect(), reverse=True)
     lent = [(row._order, firsts[k - 1]._range) for k, row in enumerate(firsts)]

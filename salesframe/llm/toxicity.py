@@ -89,10 +89,11 @@ def label_model(votes: np.ndarray, known: np.ndarray, prior: float, rounds: int
         rest = votes - expected
         spread = np.sqrt((rest**2).sum(axis=0)) + 1e-9
         alike = np.clip((rest.T @ rest) / np.outer(spread, spread), 0, 1)
+        np.fill_diagonal(alike, 1)
         weight = 1 / alike.sum(axis=1)
         evidence = votes * np.log(hit / false) + (1 - votes) * np.log((1 - hit) / (1 - false))
         new = sigmoid(evidence @ weight + label + np.log(prior / (1 - prior)))
-        if np.abs(new - belief).max() < 1e-4:
+        if np.abs(new - belief).max(initial=0) < 1e-4:
             break
         belief = new
     return belief
