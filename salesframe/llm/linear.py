@@ -46,8 +46,11 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 def word_features(texts: list[str], dims: int) -> Features:
     """Hashed distinct lower-cased words of each text."""
-    words = wc.text_words(texts)
-    return Features((words.hashes % np.uint64(dims)).astype(np.int64), words.owner, len(texts), dims)
+    parts = []
+    for p in [*wc.chunks([len(t) for t in texts])] or [slice(0, 0)]:
+        words = wc.text_words(texts[p])
+        parts.append(Features((words.hashes % np.uint64(dims)).astype(np.int64), words.owner, len(texts[p]), dims))
+    return Features.joined(parts)
 
 
 def fit_logistic(

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_PARTS = 64
+
 
 def held_out(doc_id: Column | None = None) -> Column:
     """One document in five is kept for testing: by the checksum of its id as text."""
@@ -13,9 +15,12 @@ def held_out(doc_id: Column | None = None) -> Column:
 
 def sample_ids(docs: DataFrame, by: str, size: int) -> DataFrame:
     """At most ``size`` doc_id per value of ``by``, in the order of a hash of the id; one row per id."""
-    order = Window.partitionBy(by).orderBy(F.xxhash64("doc_id"), "doc_id")
-    ranked = docs.where("doc_id is not null").select("doc_id", by).distinct().withColumn("rank", F.row_number().over(order))
-    return ranked.where(F.col("rank") <= size).drop("rank")
+    drawn = docs.where("doc_id is not null").select("doc_id", by).distinct()
+    # a frequent value is first cut down in parts, so no task orders all of its ids
+    for keys in ([by, F.pmod(F.hash("doc_id"), F.lit(_PARTS))], [by]):
+        order = Window.partitionBy(*keys).orderBy(F.xxhash64("doc_id"), "doc_id")
+        drawn = drawn.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= size).drop("rank")
+    return drawn
 
 
 def with_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:

@@ -101,11 +101,12 @@ def label_model(votes: np.ndarray, known: np.ndarray, prior: float, rounds: int
 
 def without_near_copies(texts: list[str]) -> np.ndarray:
     """Numbers of texts that are no likely copy of an earlier one, by their smallest hashed word pair."""
-    words = wc.text_words(texts)
-    same = words.owner[1:] == words.owner[:-1]
-    pairs = wc.mixed(words.hashes[:-1] + wc.mixed(words.hashes[1:]))[same]
     least = np.full(len(texts), np.iinfo(np.uint64).max, np.uint64)
-    np.minimum.at(least, words.owner[1:][same], pairs)
+    for p in wc.chunks([len(t) for t in texts]):
+        words = wc.text_words(texts[p])
+        same = words.owner[1:] == words.owner[:-1]
+        pairs = wc.mixed(words.hashes[:-1] + wc.mixed(words.hashes[1:]))[same]
+        np.minimum.at(least[p], words.owner[1:][same], pairs)
     _, first = np.unique(least, return_index=True)
     return np.sort(np.concatenate([first, np.flatnonzero(least == np.iinfo(np.uint64).max)[1:]]))
 
