@@ -110,9 +110,9 @@ def sales_report(df: DataFrame) -> DataFrame:
     Sections: 'total' (always present; 0, 0, null, 0 over no rows), 'region',
     'category', 'month' (dated rows only), 'quarter' and 'category_region'.
     Columns outside a section's grouping are null; null values are groups.
+    Without a quantity column the quantity is null.
     """
-    parts = report_partials(df)
+    report = finish_report(report_partials(df).unionByName(zero_total(df.sparkSession)))
     if "quantity" not in df.columns:
-        parts = parts.withColumn("_quantity_sum", F.lit(None).cast("double"))
-    with_total = parts.unionByName(zero_total(df.sparkSession))
-    return finish_report(with_total)
+        report = report.withColumn("total_quantity", F.lit(None).cast("double"))
+    return report

@@ -10,10 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesframe.functions.cells import null_missing
 from salesframe.functions.dates import date_text, month_label, parse_date_text
 from salesframe.operators.prepare import prepare_text_export
-from salesframe.plans.sql_common import with_prepared_text
+from salesframe.plans.sql_common import TEXT_CELLS_SQL, with_prepared_text
 from salesframe.sources.tables import new_output_dir, read_table, spread_small_input, write_table
 
 TEXT_EXPORT = "txn_export"
@@ -50,12 +49,14 @@ def parsed_order_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     src = read_table(spark, tables_dir, TEXT_EXPORT)
     staged = src.select(
         "line_id", F.col("exported_at").cast("timestamp_ntz").alias("exported_at"),
-        null_missing(F.col("order_date")).alias("order_date_raw"), date_text(F.col("order_date")).alias("_date_text"),
+        F.col("order_date").alias("order_date_raw"), date_text(F.col("order_date")).alias("_date_text"),
     )
     return staged.select("line_id", "exported_at", "order_date_raw", parse_date_text(F.col("_date_text")).alias("order_date"))
 
 
-PARSED_ORDER_DATE_SQL = with_prepared_text("SELECT line_id, exported_at, order_date_raw, order_date FROM prepared")
+PARSED_ORDER_DATE_SQL = (
+    f"SELECT line_id, exported_at, src_order_date AS order_date_raw, order_date FROM ({TEXT_CELLS_SQL})"
+)
 
 
 def month_label_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,12 +10,12 @@ header and record numbers while staying splittable:
 2. Lines are numbered within their file by a per-split count plus a prefix
    sum over the (small) table of splits, and the result is checkpointed so
    that the numbering is computed exactly once.
-3. A line starts a new record when the number of quote characters before it
-   in the file is even (a quoted field may hold line breaks); record numbers
-   come from the same split-level prefix sums. Only records that span lines
-   are regrouped, so ordinary records never shuffle.
-4. Fields are split on commas outside quotes with built-in regular
-   expressions; enclosing quotes are removed and doubled quotes undone.
+3. A line starts a new record unless it stands inside a quoted field. A quote
+   opens a field only at the field's start; elsewhere it is ordinary text. Each
+   line alone tells where it ends if it starts outside or inside a quoted
+   field; split by split, these are combined in order. Only records that span
+   lines are regrouped, so ordinary records never shuffle.
+4. Fields are split by Spark's own CSV parser.
 
 Every window runs within one file split, whose size Spark bounds; no file is
 ever gathered into a single row, task or group.
@@ -28,14 +28,32 @@ from pyspark.sql import functions as F
 
 from salesframe.functions.cells import null_missing
 
-# A comma that is followed by an even number of quote characters, i.e. one
-# that lies outside any quoted field.
-FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
+END_OF_HEADER = "\x1f"
 BYTE_ORDER_MARK = "﻿"
 
-def _quote_count(c) -> F.Column:
-    return F.length(c) - F.length(F.regexp_replace(c, '"', ""))
+
+def _ends_inside(line: F.Column, starts_inside: bool) -> F.Column:
+    """1 if a quoted field is still open at the end of ``line``, else 0.
+
+    Walks over the texts between quote characters with one of four states.
+    """
+    start, plain, quoted, closing = (F.lit(k) for k in range(4))
+
+    def after(text: F.Column) -> F.Column:
+        return F.when(text.endswith(","), start).otherwise(plain)
+
+    def step(state: F.Column, text: F.Column) -> F.Column:
+        return (
+            F.when((state == start) | (state == closing), quoted)  # opens a field, or doubles the quote before
+            .when((state == quoted) & (text == ""), closing)
+            .when((state == plain) & (text == ""), plain)
+            .otherwise(after(text))
+        )
+
+    parts = F.split(line, '"', -1)
+    first = quoted if starts_inside else F.when(parts[0] == "", start).otherwise(after(parts[0]))
+    end = F.aggregate(F.slice(parts, 2, F.size(parts)), first, step)
+    return F.when(line.contains('"'), (end == quoted).cast("int")).otherwise(int(starts_inside))
 
 
 def _split_prefix(lines: DataFrame, sums: dict[str, str]) -> DataFrame:
@@ -61,35 +79,58 @@ def _split_prefix(lines: DataFrame, sums: dict[str, str]) -> DataFrame:
     )
 
 
+def _split_latest(lines: DataFrame, value: str, out: str) -> DataFrame:
+    """Add ``out`` = the last non-null ``value`` among all earlier lines of the same file."""
+    split = Window.partitionBy("file_path", "block_start").orderBy("_seq").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    per_split = lines.where(F.col(value).isNotNull()).groupBy("file_path", "block_start").agg(F.max_by(value, "_seq").alias("_last"))
+    every = lines.select("file_path", "block_start").distinct().join(per_split, ["file_path", "block_start"], "left")
+    before = every.select("file_path", "block_start", F.last("_last", ignorenulls=True).over(earlier).alias("_before"))
+    joined = lines.join(before, ["file_path", "block_start"])
+    latest = F.coalesce(F.last(value, ignorenulls=True).over(split), F.col("_before"))
+    return joined.select(*lines.columns, latest.alias(out))
+
+
 def numbered_lines(spark: SparkSession, path: str, text: DataFrame | None = None) -> DataFrame:
     """Physical lines of every file under ``path``, numbered within their file.
 
-    Columns: file_path, block_start, _seq, value, _q (quote count parity),
-    line_index (1-based) and _quotes_before (quote parity sum of earlier lines).
+    Columns: file_path, block_start, _seq, value, line_index (1-based), _inside
+    (1 if the line starts inside a quoted field) and _open (1 if it ends in one).
     """
     src = text if text is not None else spark.read.option("lineSep", "\n").text(path)
     lines = src.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("_seq"),
-        F.regexp_replace(F.col("value"), "\r$", "").alias("value"),
+        "value",
+        _ends_inside(F.col("value"), False).alias("_from_outside"),
+        _ends_inside(F.col("value"), True).alias("_from_inside"),
     ).checkpoint(eager=True)
-    lines = lines.withColumn("_one", F.lit(1)).withColumn("_q", _quote_count(F.col("value")) % 2)
-    numbered = _split_prefix(lines, {"_one": "_lines_before", "_q": "_quotes_before"})
-    return numbered.withColumn("line_index", F.col("_lines_before") + 1).drop("_lines_before", "_one")
+    # A line keeps the state, toggles it, or sets it whatever came before. The
+    # state is that of the last line that set it, and the toggles since then.
+    toggles = (F.col("_from_outside") == 1) & (F.col("_from_inside") == 0)
+    lines = lines.withColumns({"_one": F.lit(1), "_toggle": toggles.cast("int")})
+    lines = _split_prefix(lines, {"_one": "_lines_before", "_toggle": "_toggles_before"})
+    sets = F.when(F.col("_from_outside") == F.col("_from_inside"), (F.col("_from_outside") + F.col("_toggles_before")) % 2)
+    lines = _split_latest(lines.withColumn("_sets", sets), "_sets", "_set_before")
+    inside = (F.coalesce("_set_before", F.lit(0)) + F.col("_toggles_before")) % 2
+    return lines.withColumn("_inside", inside).select(
+        "file_path", "block_start", "_seq", "value", (F.col("_lines_before") + 1).alias("line_index"), "_inside",
+        F.when(F.col("_inside") == 1, F.col("_from_inside")).otherwise(F.col("_from_outside")).alias("_open"),
+    )
 
 
 def csv_records(spark: SparkSession, path: str, text: DataFrame | None = None) -> DataFrame:
     """Records of every CSV file under ``path``: (file_path, record_no, record).
 
     ``record_no`` counts records from 1 in file order, empty lines included;
-    a record may span several lines when a quoted field holds line breaks.
+    a record may span several lines when a quoted field holds line breaks. A
+    carriage return is dropped at the end of a record only.
     """
-    lines = numbered_lines(spark, path, text)
-    lines = lines.withColumn("_starts", F.when(F.col("_quotes_before") % 2 == 0, 1).otherwise(0))
+    lines = numbered_lines(spark, path, text).withColumn("_starts", 1 - F.col("_inside"))
     lines = _split_prefix(lines, {"_starts": "_records_before"})
     lines = lines.withColumn("record_no", F.col("_records_before") + F.col("_starts"))
-    whole = (F.col("_starts") == 1) & (F.col("_q") == 0)
+    whole = (F.col("_starts") == 1) & (F.col("_open") == 0)
     single = lines.where(whole).select("file_path", "record_no", F.col("value").alias("record"))
     spanning = (
         lines.where(~whole)
@@ -97,19 +138,16 @@ def csv_records(spark: SparkSession, path: str, text: DataFrame | None = None) -
         .agg(F.sort_array(F.collect_list(F.struct("line_index", "value"))).alias("_parts"))
         .select("file_path", "record_no", F.array_join(F.col("_parts.value"), "\n").alias("record"))
     )
-    return single.unionByName(spanning)
+    records = single.unionByName(spanning)
+    return records.withColumn("record", F.regexp_replace("record", "\r$", ""))
 
 
-def split_fields(record) -> F.Column:
-    """A record's fields: split on commas outside quotes, quotes removed, doubled quotes undone."""
-    raw = F.split(record, FIELD_SEPARATOR, -1)
-
-    def unquote(f):
-        quoted = f.rlike('^"(?s:.*)"$') & (F.length(f) >= 2)
-        inner = F.regexp_replace(F.substring(f, 2, F.length(f) - 2), '""', '"')
-        return F.when(quoted, inner).otherwise(f)
-
-    return F.transform(raw, unquote)
+def with_fields(records: DataFrame, width: int) -> DataFrame:
+    """``records`` with ``fields``: the first ``width`` fields of each record, null where missing or empty."""
+    names = [f"_{k}" for k in range(width)]
+    options = {"quote": '"', "escape": '"', "multiLine": "true", "maxColumns": str(max(20480, width + 1))}
+    parsed = records.withColumn("_parsed", F.from_csv("record", ", ".join(f"{n} string" for n in names), options))
+    return parsed.withColumn("fields", F.array(*(F.col("_parsed")[n] for n in names))).drop("_parsed", "record")
 
 
 def csv_tables(spark: SparkSession, path: str, text: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
@@ -120,13 +158,14 @@ def csv_tables(spark: SparkSession, path: str, text: DataFrame | None = None) ->
     Empty records are skipped; the first record of a file is its header.
     """
     records = csv_records(spark, path, text)
-    headers = records.where(F.col("record_no") == 1).select(
-        "file_path",
-        split_fields(F.regexp_replace(F.col("record"), "^" + BYTE_ORDER_MARK, "")).alias("names"),
-    )
-    rows = records.where((F.col("record_no") > 1) & (F.col("record") != "")).select(
-        "file_path", F.col("record_no").alias("line_no"), split_fields(F.col("record")).alias("fields")
-    )
+    first = records.where(F.col("record_no") == 1).withColumn("record", F.regexp_replace("record", "^" + BYTE_ORDER_MARK, ""))
+    width = first.agg(F.max(F.size(F.split("record", ",", -1)))).first()[0] or 1
+    # a last field of its own shows how many names a header has, empty ones included
+    marked = with_fields(first.withColumn("record", F.concat("record", F.lit("," + END_OF_HEADER))), width + 1)
+    names = F.slice("fields", 1, (F.array_position("fields", END_OF_HEADER) - 1).cast("int"))
+    headers = marked.select("file_path", F.transform(names, lambda n: F.coalesce(n, F.lit(""))).alias("names"))
+    rows = records.where((F.col("record_no") > 1) & (F.col("record") != "")).withColumnRenamed("record_no", "line_no")
+    rows = with_fields(rows, width).select("file_path", "line_no", "fields")
     return headers, rows
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -47,9 +50,8 @@ def start_csv_file_ingest(spark: SparkSession, landing_dir: str, table_dir: str,
 
     The file source hands every file to exactly one micro-batch and records
     it in the checkpoint. Each batch is parsed with the per-file-header CSV
-    reader and written to its own folder ``table_dir/batch=<id>``; a batch
-    replayed after a restart finds its folder committed and is skipped, so
-    no file is stored twice and nothing is deleted.
+    reader and stored with ``write_attempt``, so a batch that is replayed after
+    a stop is neither lost nor stored twice.
     """
     reader = spark.readStream.option("lineSep", "\n")
     if max_files_per_batch:
@@ -57,22 +59,32 @@ def start_csv_file_ingest(spark: SparkSession, landing_dir: str, table_dir: str,
     lines = reader.text(landing_dir).select("value", "_metadata")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        target = join_path(table_dir, f"batch={batch_id}")
-        if committed(batch.sparkSession, target):
-            return  # replay of a batch whose files are already stored
+        if committed_attempts(batch.sparkSession, table_dir, batch_id):
+            return  # replay of a batch that is already stored
         headers, rows = csv_tables(batch.sparkSession, landing_dir, text=batch)
-        prepare_csv_rows(headers, rows).write.mode("append").parquet(target)
+        write_attempt(prepare_csv_rows(headers, rows), table_dir, batch_id)
 
     writer = lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now, interval).start()
 
 
-def committed(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write into ``folder`` has completed (its success marker exists)."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(join_path(folder, "_SUCCESS"))
-    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+def write_attempt(batch: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Store one attempt at a micro-batch in a folder of its own.
+
+    An attempt that a stop cuts off has no success marker. Readers pass it over,
+    and the replayed batch is written to another folder.
+    """
+    batch.write.mode("errorifexists").parquet(join_path(table_dir, f"batch={batch_id}", f"attempt={uuid.uuid4().hex}"))
+
+
+def committed_attempts(spark: SparkSession, table_dir: str, batch_id: int | str = "*") -> dict[int, str]:
+    """The folder of the completed attempt at each stored batch, or at ``batch_id``."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(join_path(table_dir, f"batch={batch_id}", "attempt=*", "_SUCCESS"))
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    folders = sorted(str(f.getPath().getParent()) for f in found)
+    return {int(re.search(r"/batch=(\d+)/attempt=[^/]*$", f)[1]): f for f in folders}
 
 
 def read_batches(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The table written by ``start_csv_file_ingest`` (batch folders combined)."""
-    return spark.read.parquet(table_dir).drop("batch")
+    """The table written by ``start_csv_file_ingest``: the completed attempt of every batch."""
+    return spark.read.parquet(*committed_attempts(spark, table_dir).values())

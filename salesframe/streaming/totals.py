@@ -19,8 +19,7 @@ from pyspark.sql.types import StructType
 from salesframe.functions.dates import month_start
 from salesframe.functions.kpis import kpi_partials, kpi_values
 from salesframe.operators.prepare import prepare_feed_export
-from salesframe.sources.paths import join_path
-from salesframe.streaming.ingest import committed
+from salesframe.streaming.ingest import committed_attempts, write_attempt
 
 
 def distinct_feed_lines(spark: SparkSession, landing_dir: str, schema: StructType,
@@ -37,19 +36,16 @@ def distinct_feed_lines(spark: SparkSession, landing_dir: str, schema: StructTyp
 
 def _snapshot_to(table_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = join_path(table_dir, f"batch={batch_id}")
-        if committed(batch.sparkSession, target):
-            return  # replay of a batch whose snapshot is already stored
-        batch.write.mode("append").parquet(target)
+        if not committed_attempts(batch.sparkSession, table_dir, batch_id):
+            write_attempt(batch, table_dir, batch_id)
 
     return write
 
 
 def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
     """The newest snapshot written by a running-total stream."""
-    snapshots = spark.read.parquet(table_dir)
-    latest = snapshots.agg(F.max("batch").alias("batch"))
-    return snapshots.join(latest, "batch").drop("batch")
+    snapshots = committed_attempts(spark, table_dir)
+    return spark.read.parquet(snapshots[max(snapshots)])
 
 
 def _start(result: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool,

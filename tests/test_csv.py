@@ -28,6 +28,18 @@ FILES = {
              '2024, Feb ,29,East,2,3,7\n'
              '2023,February,29,West,1,1,1\n',
     "d.csv": 'Order Date,Region,Qty\n',
+    # stray quotes inside plain fields, a carriage return and a line break in quotes, and a
+    # long run of doubled quotes
+    "e.csv": 'id,Region,Qty\n'
+             '1,2" pipe,3\n'
+             '2,"a ""b"" c",4\n'
+             '3,x"y"z,5\r\n'
+             '4,"one\r\ntwo, ""three""\nfour",6\n'
+             '6,"",8\n'
+             '7," edge ", 9 \n'
+             '8,"' + '""' * 10_000 + '",10\n'
+             '9,last",11\n'
+             + "".join(f'{k},5" pipe,{k}\n' for k in range(10, 60)),
 }
 
 

@@ -112,3 +112,9 @@ def test_repartitioning_changes_nothing(spark):
     a = sorted(rows(metrics.sales_by_category_region(df)), key=str)
     b = sorted(rows(metrics.sales_by_category_region(df.repartition(5))), key=str)
     assert a == b
+
+
+def test_report_without_quantities_has_none(spark):
+    rows = spark.createDataFrame([("East", 5.0, 2.0)], "region string, sales double, profit double")
+    rows = rows.selectExpr("*", "'Toys' AS category", "'Qtr 1' AS quarter", "timestamp '2024-01-05' AS order_date")
+    assert {r.total_quantity for r in reports.sales_report(rows).collect()} == {None}

@@ -4,7 +4,13 @@ import os
 
 
 from fixtures import DIRTY_ROWS
-from salesframe.streaming.ingest import start_csv_file_ingest, read_batches, start_text_export_ingest
+from salesframe.streaming.ingest import (
+    committed_attempts,
+    read_batches,
+    start_csv_file_ingest,
+    start_text_export_ingest,
+    write_attempt,
+)
 from salesframe.streaming.totals import read_latest, start_feed_kpis
 
 TEXT_SCHEMA = ("line_id bigint, export_file string, exported_at timestamp, ingested_at timestamp, order_date string, "
@@ -67,3 +73,16 @@ def test_csv_files_are_ingested_once(spark, workdir):
     out = read_batches(spark, table)
     assert out.count() == 3
     assert sorted(r.sales for r in out.collect()) == [2.0, 4.0, 9.0]
+
+
+def test_replayed_batch_ignores_a_cut_off_attempt(spark, workdir):
+    table = os.path.join(workdir, "table")
+    rows = spark.range(3)
+    write_attempt(rows, table, 0)
+    write_attempt(rows, table, 1)
+    (cut_off,) = [f for f in committed_attempts(spark, table, 1).values()]
+    # as a stop between moving the files and marking them complete leaves it
+    os.remove(os.path.join(cut_off.removeprefix("file:"), "_SUCCESS"))
+    assert committed_attempts(spark, table, 1) == {} and read_batches(spark, table).count() == 3
+    write_attempt(rows, table, 1)
+    assert read_batches(spark, table).count() == 6 and read_latest(spark, table).count() == 3
