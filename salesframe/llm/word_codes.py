@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-CHUNK_CHARS = 1 << 20
+CHUNK_CHARS = 1 << 19
 SEPARATOR, LETTER, SINGLE, OTHER = 0, 1, 2, 3
 #: Codes from here on are no characters; callers use them for marks of their own.
 FIRST_MARK = sys.maxunicode + 1
