@@ -104,12 +104,13 @@ def reexported_lines(df: DataFrame) -> DataFrame:
 def keep_latest(df: DataFrame, key: str = "line_id", version: str = "exported_at") -> DataFrame:
     """One row per ``key``: the one with the greatest ``version``.
 
-    Implemented as ``max`` over a struct led by the version, which aggregates
-    map-side and is deterministic: equal versions are identical copies, and
-    any remaining tie is broken by the other columns.
+    Implemented as ``max`` over a struct led by the version, which is
+    deterministic: equal versions are identical copies, and any remaining tie is
+    broken by the other columns. Rows are shuffled by ``key`` first, so that
+    whole rows are sorted once, not before and after the shuffle.
     """
     others = [c for c in df.columns if c not in (key, version)]
-    best = df.groupBy(key).agg(F.max(F.struct(version, *others)).alias("_best"))
+    best = df.repartition(key).groupBy(key).agg(F.max(F.struct(version, *others)).alias("_best"))
     return best.select(key, "_best.*").select(*df.columns)
 
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from salesframe.operators import quality
 from salesframe.plans.sql_common import TEXT_CELLS_SQL, TOKENS_SQL, with_prepared_text
 from salesframe.plans.text_export import TEXT_EXPORT, prepared_text
 from salesframe.sources.tables import new_output_dir, read_table, spread_small_input, write_table
+from salesframe.streaming.ingest import committed_attempts, write_attempt
+from salesframe.streaming.totals import read_latest
 
 
 def export_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,25 +71,18 @@ REEXPORTED_LINES_SQL = (
 
 
 def latest_line_versions(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Upsert the prepared export into a keep-latest table keyed by ``line_id``.
+    """Merge the prepared export into the keep-latest table in ``table_dir``, keyed by ``line_id``.
 
-    ``table_dir`` holds the current table (it may not exist yet); the merged
-    table is written to a fresh folder beside it and returned, so a failed
-    run never leaves a half-written table behind.
+    Each run stores the merged table as a new version under ``table_dir`` and
+    the next run starts from the newest complete one, so a failed run changes
+    nothing. Without a folder the export alone forms a new table.
     """
-    incoming = prepared_text(spark, tables_dir, spread=True)
-    current = None
-    if table_dir is not None and _exists(spark, table_dir):
-        current = spark.read.parquet(table_dir)
-    merged = quality.upsert_latest(current, incoming)
-    return write_table(merged, new_output_dir(spark, "latest_line_versions"))
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path or path.startswith("file:"):
-        return os.path.exists(path.replace("file://", "").replace("file:", ""))
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+    table_dir = table_dir or new_output_dir(spark, "latest_line_versions")
+    stored = committed_attempts(spark, table_dir)
+    current = spark.read.parquet(stored[max(stored)]) if stored else None
+    merged = quality.upsert_latest(current, prepared_text(spark, tables_dir, spread=True))
+    write_attempt(merged, table_dir, max(stored, default=-1) + 1)
+    return read_latest(spark, table_dir)
 
 
 LATEST_LINE_VERSIONS_SQL = with_prepared_text(

@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = (
-    "txn_export", "txn_summary_export", "txn_feed_export", "export_lines", "saved_views", "search_requests",
+    "txn_export", "txn_summary_export", "txn_feed_export", "export_lines", "saved_views", "search_requests", "stores",
 )
 
 
