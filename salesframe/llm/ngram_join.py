@@ -219,10 +219,9 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     more = verified(apart.select(*pair("x.id", "y.id")), "other")
     groups = connected_components(groups.toDF("a", "b").unionByName(more)).toDF("id", "group")
 
-    member = sets.join(classes, "set_key", "left").join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
-    least = member.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("least"))
-    return member.join(least, "group", "left").select(
-        "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id")
+    # a set's id is its smallest doc_id, and a group is named by its smallest id
+    return sets.join(classes, "set_key", "left").join(groups, "id", "left").select(
+        "doc_id", "n_shingles", F.coalesce("group", "id", "doc_id").alias("component_id")
     )
 
 
