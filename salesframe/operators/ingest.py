@@ -34,6 +34,16 @@ def role_positions(headers: DataFrame, aliases=EXPORT_HEADER_ALIASES) -> DataFra
     )
 
 
+def roles_in(headers: DataFrame) -> set[str]:
+    """The roles that at least one file's header has; a date may also come in parts."""
+    row = role_positions(headers).agg(
+        *[F.count(f"_at_{r}").alias(r) for r in EXPORT_HEADER_ALIASES],
+        F.count_if(F.expr("_at_year + _at_month + _at_day is not null")).alias("_date_parts"),
+    ).first().asDict()
+    row["order_date"] += row.pop("_date_parts")
+    return {role for role, files in row.items() if files}
+
+
 def _cell(role: str) -> Column:
     # Cells follow read_sales_csv: missing-value tokens are null.
     return null_missing(F.try_element_at(F.col("fields"), F.col(f"_at_{role}")))

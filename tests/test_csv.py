@@ -4,10 +4,12 @@ import csv
 import io
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from salesframe.functions.cells import MISSING_TOKENS
 from salesframe.operators.ingest import prepare_csv_rows
+from salesframe.plans import csv_jobs
 from salesframe.sources.csv_files import csv_tables, read_sales_csv
 
 # Invented export files: aliases differ per file; quotes, a line break inside
@@ -85,3 +87,35 @@ def test_conformed_rows_per_file(spark, workdir):
     assert got[("c", 2)].order_date.day == 29 and got[("c", 2)].sales == 7 and got[("c", 2)].line_sales == 6
     assert got[("c", 3)].order_date is None
     assert not any(k[0] == "d" for k in got)
+
+
+def test_dashboard_of_files_with_different_headers(spark, workdir):
+    # all rows are made up for the test
+    files = {
+        "a.csv": "Region,Category,Date,Sales\nEast,Toys,2024-01-05,10\nWest,Toys,bad,5\n",
+        "b.csv": "Year,Month,Day,Category,Price,Qty,Sales\n2024,February,3,Books,2,3,\n",
+        "c.csv": "Region,Sales\n",
+    }
+    os.makedirs(f"{workdir}/in")
+    for name, text in files.items():
+        with open(f"{workdir}/in/{name}", "w") as f:
+            f.write(text)
+    report = csv_jobs.csv_dashboard_report(spark, f"{workdir}/in", f"{workdir}/out").collect()
+    got = {(r.section, r.region, r.category, str(r.month) if r.month else None): (r.total_sales, r.total_quantity) for r in report}
+    assert got == {
+        ("total", None, None, None): (15.0, 3.0),
+        ("region", "East", None, None): (10.0, 0.0), ("region", "West", None, None): (5.0, 0.0),
+        ("region", None, None, None): (0.0, 3.0),
+        ("category", None, "Toys", None): (15.0, 0.0), ("category", None, "Books", None): (0.0, 3.0),
+        ("month", None, None, "2024-01-01"): (10.0, 0.0), ("month", None, None, "2024-02-01"): (0.0, 3.0),
+        ("category_region", "East", "Toys", None): (10.0, 0.0), ("category_region", "West", "Toys", None): (5.0, 0.0),
+        ("category_region", None, "Books", None): (0.0, 3.0),
+    }
+    assert spark.read.parquet(f"{workdir}/out/filter_options").count() > 0
+
+
+def test_dashboard_needs_a_data_record(spark, workdir):
+    with open(f"{workdir}/empty.csv", "w") as f:
+        f.write("Region,Sales\n")
+    with pytest.raises(ValueError, match="no CSV file"):
+        csv_jobs.csv_dashboard_report(spark, workdir)
