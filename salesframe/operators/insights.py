@@ -63,7 +63,8 @@ def _monthly_sales(df: DataFrame) -> DataFrame:
 def _latest_month_change(df: DataFrame) -> DataFrame:
     monthly = _monthly_sales(df)
     w = Window.orderBy("month")
-    with_prev = monthly.withColumn("_prev", F.lag("sales").over(w)).withColumn(
+    follows = F.lag("month").over(w) == F.add_months("month", -1)
+    with_prev = monthly.withColumn("_prev", F.when(follows, F.lag("sales").over(w))).withColumn(
         "_rank", F.row_number().over(Window.orderBy(F.desc("month")))
     )
     latest = with_prev.where((F.col("_rank") == 1) & F.col("_prev").isNotNull())
