@@ -45,6 +45,8 @@ ENDS = {
     "body": ({"head"}, {"html"}),
 }
 ENDS |= {tag: ({"p"}, {"button", "td", "th", "table", "object"}) for tag in BLOCKS - {"li", "dt", "dd", "option", "optgroup", "body", "html"}}
+#: Start tags that leave an open head open. Any other one, and any text, begins the body.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 #: Elements deeper than this are written into their ancestor at this depth.
 MAX_DEPTH = 200
 _HIDES = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
@@ -70,6 +72,11 @@ class TreeBuilder(HTMLParser):
         self.hidden: set[str] = set()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self.open[-1].tag == "head":
+            if tag in ("head", "html"):
+                return
+            if tag not in IN_HEAD:
+                self.open.pop()
         ended, shields = ENDS.get(tag, ((), ()))
         for k in range(len(self.open) - 1, 0, -1):
             if self.open[k].tag in ended:
@@ -98,6 +105,8 @@ class TreeBuilder(HTMLParser):
             for selectors, rules in _RULE.findall(data):
                 if _HIDES.search(rules):
                     self.hidden |= {s.strip().lower() for s in selectors.split(",") if _SIMPLE.fullmatch(s.strip())}
+        if self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
+            self.open.pop()
         self.open[-1].children.append(data)
 
 

@@ -16,6 +16,14 @@ def test_visible_text_keeps_the_layout():
     ]
 
 
+def test_head_ends_where_the_body_begins():
+    head = "<html><head><meta charset=utf-8><title>no</title><noscript><img alt=no></noscript>\n"
+    assert visible_text(head + "<h1>Hello</h1><p>text") == "Hello\n\ntext"
+    assert visible_text(head + "Hello <b>there</b><p>text") == "Hello there\n\ntext"
+    assert visible_text(head + "<head><style>no</style><a>Hello</a></head>text") == "Hellotext"
+    assert visible_text(head + "<script>no</script></head><p>text") == "text"
+
+
 def test_odd_pages(spark):
     pages = [(1, None), (2, ""), (3, "plain"), (4, "<div>" * 5000 + "deep"), (5, "</p></td><li>x<table><td>y"), (6, "<p>a\0b&#0;<!-- c"), (1, None)]
     rows = extract_text(spark.createDataFrame(pages, "page_id long, html string")).collect()
