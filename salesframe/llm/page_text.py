@@ -2,7 +2,7 @@
 
 A tree is built from the markup with the end tags that HTML leaves out. Elements
 that a browser would not show are dropped by tag, attribute, inline style and the
-page's own simple style rules. The rest is written with one line per block, blank
+page's own style sheets. The rest is written with one line per block, blank
 lines between paragraphs, list marks, and table cells in aligned columns.
 """
 
@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesframe.llm.page_style import Styles, on_screen
+
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset(
     "area audio base canvas datalist head iframe link map meta noembed noframes noscript object param rp script source "
@@ -49,27 +51,28 @@ ENDS |= {tag: ({"p"}, {"button", "td", "th", "table", "object"}) for tag in BLOC
 IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 #: Elements deeper than this are written into their ancestor at this depth.
 MAX_DEPTH = 200
-_HIDES = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
-_RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
-_SIMPLE = re.compile(r"(?:[a-z][a-z0-9]*)?(?:[.#][\w-]+)?", re.I)
 
 
 class Element:
-    __slots__ = ("tag", "attributes", "children")
-
-    def __init__(self, tag: str, attributes: dict[str, str | None]):
-        self.tag, self.attributes = tag, attributes
+    __slots__ = ("tag", "attributes", "children", "parent", "before", "last")
+
+    def __init__(self, tag: str, attributes: dict[str, str | None], parent: Element | None = None):
+        self.tag, self.attributes, self.parent = tag, attributes, parent
+        self.before: Element | None = None  # the element before it in its parent
+        self.last: Element | None = None  # its last child so far
+        if parent:
+            self.before, parent.last = parent.last, self
         self.children: list[Element | str] = []
 
 
 class TreeBuilder(HTMLParser):
-    """Builds the element tree of one page and gathers its style rules that hide something."""
+    """Builds the element tree of one page and gathers its style sheets."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = Element("html", {})
         self.open = [self.root]
-        self.hidden: set[str] = set()
+        self.sheets: list[Element] = []
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if self.open[-1].tag == "head":
@@ -84,8 +87,10 @@ class TreeBuilder(HTMLParser):
                 break
             if self.open[k].tag in shields:
                 break
-        element = Element(tag, dict(attrs))
+        element = Element(tag, dict(attrs), self.open[-1])
         self.open[-1].children.append(element)
+        if tag == "style":
+            self.sheets.append(element)
         if tag not in VOID and len(self.open) < MAX_DEPTH:
             self.open.append(element)
 
@@ -101,27 +106,24 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if self.open[-1].tag == "style":
-            for selectors, rules in _RULE.findall(data):
-                if _HIDES.search(rules):
-                    self.hidden |= {s.strip().lower() for s in selectors.split(",") if _SIMPLE.fullmatch(s.strip())}
         if self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
             self.open.pop()
         self.open[-1].children.append(data)
 
+    def styles(self) -> Styles:
+        """What the page's style sheets for screens say."""
+        styles = Styles()
+        for sheet in self.sheets:
+            if on_screen(sheet.attributes.get("media") or ""):
+                styles.add_sheet("".join(x for x in sheet.children if isinstance(x, str)))
+        return styles
+
 
-def is_hidden(element: Element, rules: set[str]) -> bool:
+def is_hidden(element: Element, styles: Styles) -> bool:
     """Whether a browser would leave an element out."""
     tag, attributes = element.tag, element.attributes
-    if tag in UNSEEN or "hidden" in attributes or _HIDES.search(attributes.get("style") or ""):
-        return True
-    if tag == "dialog" and "open" not in attributes:
-        return True
-    if not rules:
-        return False
-    names = ["." + c for c in (attributes.get("class") or "").lower().split()]
-    names += ["#" + (attributes.get("id") or "").lower()]
-    return tag in rules or any(n in rules or tag + n in rules for n in names)
+    closed = "hidden" in attributes or tag == "dialog" and "open" not in attributes
+    return tag in UNSEEN or styles.hides(element, shown=not closed)
 
 
 class Layout:
@@ -170,7 +172,7 @@ def _number(value: str | None, otherwise: int) -> int:
     return int(value) if value and re.fullmatch(r"\s*-?[0-9]{1,6}\s*", value) else otherwise
 
 
-def lay_out(element: Element, rules: set[str], kept: bool = False) -> list[str]:
+def lay_out(element: Element, styles: Styles, kept: bool = False) -> list[str]:
     """The lines that an element's content takes."""
     out = Layout()
 
@@ -181,7 +183,7 @@ def lay_out(element: Element, rules: set[str], kept: bool = False) -> list[str]:
                 out.text(child, kept)
                 continue
             tag = child.tag
-            if is_hidden(child, rules):
+            if is_hidden(child, styles):
                 continue
             if tag == "br":
                 if out.line:
@@ -189,7 +191,7 @@ def lay_out(element: Element, rules: set[str], kept: bool = False) -> list[str]:
             elif tag == "table":
                 out.end_line()
                 out.blank = True
-                out.add(table_lines(child, rules))
+                out.add(table_lines(child, styles))
                 out.blank = True
             elif tag == "li":
                 mark = "- "
@@ -197,7 +199,7 @@ def lay_out(element: Element, rules: set[str], kept: bool = False) -> list[str]:
                     number = _number(child.attributes.get("value"), number)
                     mark = f"{number}. "
                     number += 1
-                out.add(lay_out(child, rules), mark, " " * len(mark))
+                out.add(lay_out(child, styles), mark, " " * len(mark))
             elif tag == "img":
                 out.text(child.attributes.get("alt") or "", kept)
             elif tag == "input":
@@ -208,7 +210,7 @@ def lay_out(element: Element, rules: set[str], kept: bool = False) -> list[str]:
                 out.end_line(kept)
                 out.blank |= spaced
                 if tag in ("blockquote", "dd"):
-                    out.add(lay_out(child, rules), "  ", "  ")
+                    out.add(lay_out(child, styles), "  ", "  ")
                 else:
                     write(child, kept or tag == "pre")
                 out.end_line(kept or tag == "pre")
@@ -221,7 +223,7 @@ def lay_out(element: Element, rules: set[str], kept: bool = False) -> list[str]:
     return out.lines
 
 
-def table_lines(table: Element, rules: set[str]) -> list[str]:
+def table_lines(table: Element, styles: Styles) -> list[str]:
     """A table's caption and rows, with cells of a column starting at one place."""
     captions: list[str] = []
     rows: list[list[list[str]]] = []
@@ -231,7 +233,7 @@ def table_lines(table: Element, rules: set[str]) -> list[str]:
             if isinstance(child, str):
                 if child.strip():
                     captions.append(" ".join(child.split()))
-            elif is_hidden(child, rules):
+            elif is_hidden(child, styles):
                 continue
             elif child.tag in ("tbody", "thead", "tfoot"):
                 gather(child)
@@ -242,13 +244,13 @@ def table_lines(table: Element, rules: set[str]) -> list[str]:
                         cells = [cell.strip()] if cell.strip() else None
                         span = 1
                     else:
-                        cells = None if is_hidden(cell, rules) else [x for x in lay_out(cell, rules) if x]
+                        cells = None if is_hidden(cell, styles) else [x for x in lay_out(cell, styles) if x]
                         span = min(100, max(1, _number(cell.attributes.get("colspan"), 1)))
                     if cells is not None:
                         row += [cells, *[[]] * (span - 1)]
                 rows.append(row)
             elif child.tag not in ("col", "colgroup"):
-                captions.extend(lay_out(child, rules))
+                captions.extend(lay_out(child, styles))
 
     gather(table)
     widths = [max(len(x) for cell in column for x in cell or [""]) if any(column) else 0 for column in zip_longest(*rows, fillvalue=[])]
@@ -264,7 +266,7 @@ def visible_text(html: str) -> str:
     builder = TreeBuilder()
     builder.feed(html.replace("\0", ""))
     builder.close()
-    return "\n".join(lay_out(builder.root, builder.hidden))
+    return "\n".join(lay_out(builder.root, builder.styles()))
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:

@@ -24,6 +24,22 @@ def test_head_ends_where_the_body_begins():
     assert visible_text(head + "<script>no</script></head><p>text") == "text"
 
 
+def test_style_rules_hide_as_on_a_screen():
+    def shown(css, body='<p class="a b" id=c>text', media="all"):
+        return visible_text(f"<style media='{media}'>{css}</style>{body}") == "text"
+
+    hide = ".a { display: none }"
+    assert not shown(hide) and not shown("@media screen { %s }" % hide) and not shown("@media (min-width: 600px) { %s }" % hide)
+    assert shown("@media print { %s }" % hide) and shown("@media (max-width: 600px) { p {} %s }" % hide) and shown(hide, media="print")
+    assert shown(hide + ".a.b { display: block }") and shown(".a.b { display: block }" + hide) and shown(hide + "p.b { display: block }")
+    assert shown(hide + ".b { display: block }") and not shown(".b { display: block }" + hide) and not shown(hide + "p { display: block }")
+    assert not shown(".a { display: none !important } #c { display: block }") and not shown(hide + ".a:hover { display: block }")
+    assert shown(hide + "/* } */ div > .a { display: block }", "<div><p class=a>text") and not shown(hide + "div > .a { display: block }")
+    assert not shown("p { &.a { display: none } }") and shown("ul { .a { display: none } }")
+    assert shown(hide + "@media (min-width: 9em) { .md\\:a { display: block } }", "<p class='a md:a'>text")
+    assert shown("} { , > {display:none} .a { color: red; content: '}' ")
+
+
 def test_odd_pages(spark):
     pages = [(1, None), (2, ""), (3, "plain"), (4, "<div>" * 5000 + "deep"), (5, "</p></td><li>x<table><td>y"), (6, "<p>a\0b&#0;<!-- c"), (1, None)]
     rows = extract_text(spark.createDataFrame(pages, "page_id long, html string")).collect()
