@@ -6,10 +6,12 @@ positional filters drop most of the pairs that meet there. A suffix filter
 compares a part of the two sets; each pair that is left is verified once on the
 whole sets.
 
-Groups of near copies would meet in all pairs. So every prefix n-gram first
-links its documents to one of them, the one with the fewest rarer n-grams;
-after that, only documents that are not yet connected have to be compared.
-Equal sets are one set throughout.
+Groups of near copies would meet in all pairs, once for every n-gram they share.
+So every prefix n-gram first links its documents to one of them, the one with the
+fewest rarer n-grams. Pairs that are not yet connected are then compared one by
+one, and all pairs within a connected group in blocks, where one matrix product
+counts what many pairs share. Together these are all similar pairs. Equal sets are
+one set throughout.
 """
 
 from __future__ import annotations
@@ -26,6 +28,10 @@ from salesframe.llm.bucket_counts import bucket, bucket_counts
 from salesframe.llm.components import connected_components
 from salesframe.sources.tables import new_output_dir, write_table
 
+#: Sets of a group that are compared with as many others at once, and n-grams counted at once.
+BLOCK = 128
+COLUMNS = 4096
+
 
 def ngram_sets(texts: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hashed n-grams of each text, sorted, one text after another, and their bounds.
@@ -171,13 +177,78 @@ def compared(pairs: DataFrame, docs: DataFrame, width: int, percent: int, share:
     return both.select("a", "b", "m", "n", "x", "y").mapInArrow(compare, "a long, b long")
 
 
-def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Groups of documents linked by similar sets of ``width``-word n-grams.
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many n-grams each two of the sets share."""
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    several = held > 1  # the others are in one set only
+    place = np.cumsum(several) - 1
+    owner, column = owner[several[column]], place[column[several[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(sets), len(sets)), np.int64)
+    for start in range(0, int(several.sum()), COLUMNS):
+        s, e = np.searchsorted(column, [start, start + COLUMNS])
+        holds = np.zeros((len(sets), COLUMNS), np.float32)
+        holds[owner[s:e], column[s:e] - start] = 1
+        shared += (holds @ holds.T).astype(np.int64)
+    return shared
+
+
+def links_within(groups: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """(id, n): for each set of ``groups`` (id, group), the documents whose different sets in its group are similar.
+
+    A group is cut into blocks, and every two blocks, or one with itself, meet in
+    one place, so no place holds a large group.
+    """
+    context = docs.sparkSession.sparkContext
+    hashed = lambda batch: wc.mixed(batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64) + np.uint64(1))
+    wanted = context.broadcast(bucket_counts(groups.select("id"), lambda batch: [hashed(batch)]) > 0)
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("id", pa.int64()), ("grams", pa.binary())])
+        for batch in batches:
+            batch = batch.filter(pa.array(wanted.value[bucket(hashed(batch))]))
+            for ids, grams, bounds in _sets_in(batch, width):
+                yield _columns([(d, grams[s:e].tobytes()) for d, s, e in zip(ids, bounds.tolist(), bounds[1:].tolist())], schema)
+
+    def count(cell: pa.Table) -> pa.Table:
+        ids, first = np.unique(cell["id"].to_numpy(), return_index=True)
+        cell = cell.take(pa.array(first))
+        block, rows = cell["block"].to_numpy(), cell["rows"].to_numpy()
+        grams = [np.frombuffer(x, np.uint64) for x in cell["grams"].to_pylist()]
+        size = np.array([len(x) for x in grams])
+        shared = shared_counts(grams)
+        alike = 100 * shared >= percent * (size[:, None] + size - shared)
+        if cell["i"][0] == cell["j"][0]:
+            np.fill_diagonal(alike, False)
+        else:
+            alike &= block[:, None] != block
+        return pa.table({"id": ids, "n": alike.astype(np.int64) @ rows})
+
+    # few groups need several blocks: at most one for every BLOCK sets
+    large = groups.groupBy("group").count().where(F.col("count") > BLOCK)
+    blocks = large.select("group", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
+    members = (
+        groups.join(F.broadcast(blocks), "group", "left")
+        .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+        .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+        .join(classes.select("id", "rows"), "id")
+    )
+    read = docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(sets, "id long, grams binary")
+    cells = members.join(read, "id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    cells = cells.select("group", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "id", "block", "rows", "grams")
+    return cells.groupBy("group", "i", "j").applyInArrow(count, "id long, n long")
+
+
+def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, count_links: bool = True) -> DataFrame:
+    """Documents linked by similar sets of ``width``-word n-grams, and their groups.
 
     Two documents of ``docs`` (doc_id, text) are linked when their sets' shared
     part is at least ``percent`` % of their union. Returns doc_id, n_shingles
-    (the set's size) and component_id, the smallest doc_id that links reach, one
-    row per document. Null texts and texts without a word have size 0 and are
+    (the set's size), component_id, the smallest doc_id that links reach, and
+    n_links, the number of documents linked with this one, one row per document.
+    Groups alone take less work: without ``count_links`` there is no n_links. Null texts and texts without a word have size 0 and are
     linked with nothing. ``doc_id`` names a document; a row without one is linked
     by its text alone and never names a group, unless no row of the group has one.
     """
@@ -186,12 +257,14 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     pair = lambda x, y: [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
     sets = stored(document_sets(docs, width), "sets")
-    classes = sets.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("id"))
+    classes = sets.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("id"), F.count("*").alias("rows"))
+    classes = stored(classes, "classes")
+    named = classes.where("id is not null")
     counts = bucket_counts(docs.select("doc_id", "text"), lambda batch: (g for _, g, _ in _sets_in(batch, width)))
     rare = prefixes(docs, width, percent, counts)
     met = rare.groupBy("gram").agg(F.min("set_key").alias("m"), F.max("set_key").alias("n")).where("m <> n").select("gram")
     crowded = stored(
-        rare.join(met, "gram").join(classes, "set_key").drop("set_key").distinct(), "shared"
+        rare.join(met, "gram").join(named, "set_key").drop("set_key", "rows").distinct(), "shared"
     )
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
@@ -217,12 +290,19 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         & may_match(("x.size", "y.size"), ("x.position", "y.position"), percent)
     )
     more = verified(apart.select(*pair("x.id", "y.id")), "other")
-    groups = connected_components(groups.toDF("a", "b").unionByName(more)).toDF("id", "group")
+    linked = connected_components(groups.toDF("a", "b").unionByName(more)).toDF("id", "group")
 
     # a set's id is its smallest doc_id, and a group is named by its smallest id
-    return sets.join(classes, "set_key", "left").join(groups, "id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("group", "id", "doc_id").alias("component_id")
-    )
+    placed = sets.join(classes, "set_key", "left").join(linked, "id", "left")
+    columns = ["doc_id", "n_shingles", F.coalesce("group", "id", "doc_id").alias("component_id")]
+    if not count_links:
+        return placed.select(*columns)
+    across = more.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("link"))
+    across = across.select(F.col("link.a").alias("of"), F.col("link.b").alias("id")).join(named, "id").select(F.col("of").alias("id"), F.col("rows").alias("n"))
+    within = links_within(groups.toDF("id", "group"), named, docs, width, percent)
+    near = stored(within.unionByName(across).groupBy("id").agg(F.sum("n").alias("near")), "link_counts")
+    links = F.coalesce(F.col("rows") - 1, F.lit(0)) + F.coalesce("near", F.lit(0))
+    return placed.join(near, "id", "left").select(*columns, links.alias("n_links"))
 
 
 def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -230,7 +310,7 @@ def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
 
     Rows without a doc_id stay: nothing names them.
     """
-    groups = similar_groups(docs, width, percent)
+    groups = similar_groups(docs, width, percent, count_links=False)
     linked = write_table(
         groups.where("doc_id <> component_id").select("doc_id").distinct(), new_output_dir(docs.sparkSession, "ngram_join/linked")
     )

@@ -57,7 +57,7 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Groups of documents whose sets of three-word shingles are at least 90 % alike."""
+    """Groups and number of links of documents whose sets of three-word shingles are at least 90 % alike."""
     return ngram_join.similar_groups(read_table(spark, tables_dir, "documents"), width=3, percent=90)
 
 

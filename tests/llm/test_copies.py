@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from salesframe.llm import spotsigs
+from salesframe.llm import ngram_join, spotsigs
 from salesframe.llm.components import connected_components
 from salesframe.llm.exact_dedup import content_groups, drop_copies
 from salesframe.llm.ngram_join import one_of_each_group, similar_groups
@@ -69,11 +69,18 @@ def test_ngram_groups_match_all_pairs(spark):
             w = t.split()
             sets.append({tuple(w[i : i + width]) for i in range(len(w) - width + 1)} or {tuple(w)})
         wanted = smallest_reached(sets, lambda shared, union: 100 * shared >= percent * union)
-        got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_groups(docs, width, percent).collect()}
-        assert got == {i: (len(s), wanted[i]) for i, s in enumerate(sets)}
+        links = [sum(100 * len(x & y) >= percent * len(x | y) for y in sets) - 1 for x in sets]
+        assert max(links) > 10
+        got = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in similar_groups(docs, width, percent).collect()}
+        assert got == {i: (len(s), wanted[i], links[i]) for i, s in enumerate(sets)}
         assert one_of_each_group(docs, width, percent).count() == len(set(wanted))
 
 
+def test_ngram_links_in_a_group_of_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK", 7)
+    test_ngram_groups_match_all_pairs(spark)
+
+
 def test_ngram_groups_of_odd_documents(odd_documents, no_documents):
     rows = similar_groups(odd_documents, 3, 90).collect()
     assert len(rows) == odd_documents.count()
