@@ -19,7 +19,7 @@ from salesframe.llm import cotraining, exact_dedup, ngram_join, packing, string_
 from salesframe.llm.queries import END_ID, vocabulary_path
 from salesframe.sources.tables import new_output_dir, read_table, write_table
 
-#: A language is told if it is this much surer than a guess among the known ones.
+#: A language is told from this certainty on; a clear text in a known language has about 1.
 LEAST_LANGUAGE_SCORE = 0.3
 #: Documents go only if they are clearly bad; doubtful ones stay.
 LEAST_QUALITY = 0.2

@@ -26,6 +26,8 @@ GRAMS = 1 << 13
 TRAINING_TEXTS = 500
 LANDMARKS = 40
 RIDGE = 1e-3
+#: Random letters are about this much like a language, compared with a text in it.
+CHANCE = 0.3
 UNKNOWN = "und"
 
 
@@ -34,6 +36,9 @@ class Model(NamedTuple):
     landmarks: np.ndarray
     whiten: np.ndarray
     weights: np.ndarray
+    #: The language of each landmark, and how like those of its language a training text is on average.
+    landmark_of: np.ndarray
+    usual: float
 
 
 def gram_presence(texts: list[str]) -> np.ndarray:
@@ -65,24 +70,47 @@ def fit(texts: list[str], languages: list[str]) -> Model:
     names = sorted(set(languages))
     of = np.array([names.index(x) for x in languages])
     presence = np.concatenate([gram_presence(texts[p]) for p in wc.chunks([len(t) + 2000 for t in texts])])
-    landmarks = presence[np.concatenate([np.flatnonzero(of == k)[:LANDMARKS] for k in range(len(names))])]
+    chosen = np.concatenate([np.flatnonzero(of == k)[:LANDMARKS] for k in range(len(names))])
+    landmarks = presence[chosen]
     values, vectors = np.linalg.eigh(landmarks @ landmarks.T)
     kept = values > 1e-6 * values.max()
     whiten = vectors[:, kept] / np.sqrt(values[kept])
-    x = np.column_stack([presence @ landmarks.T @ whiten, np.ones(len(texts))])
+    kernel = presence @ landmarks.T
+    x = np.column_stack([kernel @ whiten, np.ones(len(texts))])
     share = 1 / np.bincount(of)[of]  # languages count alike, however many texts they have
     y = np.where(of[:, None] == np.arange(len(names)), 1.0, -1.0)
     gram = (x * share[:, None]).T @ x + RIDGE * np.eye(x.shape[1])
-    return Model(names, landmarks, whiten.astype(np.float32), np.linalg.solve(gram, (x * share[:, None]).T @ y))
+    weights = np.linalg.solve(gram, (x * share[:, None]).T @ y)
+    usual = float(likeness(kernel, of[chosen], of).mean())
+    return Model(names, landmarks, whiten.astype(np.float32), weights, of[chosen], usual)
+
+
+def likeness(kernel: np.ndarray, landmark_of: np.ndarray, language: np.ndarray) -> np.ndarray:
+    """The median kernel value of each text and the landmarks of its language; a few odd landmarks do not matter."""
+    found = np.zeros(len(kernel))
+    for k in np.unique(language):
+        found[language == k] = np.median(kernel[language == k][:, landmark_of == k], axis=1)
+    return found
 
 
 def predict(model: Model, texts: list[str]) -> tuple[list[str], list[float]]:
-    """The language of each text and how sure that is: 0 for a tie with the runner-up, up to 1."""
-    x = gram_presence(texts) @ model.landmarks.T @ model.whiten
+    """The language of each text and how sure that is, from 0 to 1.
+
+    That is the lead over the runner-up, 0 for a tie and 1 for the lead that
+    training asks for, but no more than the text's likeness to its language, 0 for
+    random letters and 1 for a usual training text: a text in another language can
+    be far more like one known language than the others. Neither depends on the
+    number of languages.
+    """
+    kernel = gram_presence(texts) @ model.landmarks.T
+    x = kernel @ model.whiten
     scores = x @ model.weights[:-1] + model.weights[-1]
     best = scores.argmax(axis=1)
-    odds = np.exp(4 * (scores - scores.max(axis=1, keepdims=True)))
-    sure = odds.max(axis=1) / odds.sum(axis=1)
+    alike = likeness(kernel, model.landmark_of, best) / model.usual
+    sure = np.clip((alike - CHANCE) / (1 - CHANCE), 0, 1)
+    if len(model.languages) > 1:
+        second, first = np.partition(scores, -2, axis=1)[:, -2:].T
+        sure = np.minimum(sure, (first - second) / 2)
     known = [has_letter(t) for t in texts]
     return (
         [model.languages[b] if k else UNKNOWN for b, k in zip(best, known)],

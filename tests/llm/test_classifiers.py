@@ -4,6 +4,7 @@ import numpy as np
 
 from pyspark.sql import functions as F
 
+from corpus_pipeline import LEAST_LANGUAGE_SCORE
 from salesframe.llm import cotraining, string_kernel, toxicity
 from salesframe.llm.samples import held_out
 from salesframe.sources.tables import read_table
@@ -26,6 +27,21 @@ def test_languages_of_held_out_documents(spark, data_root, odd_documents, no_doc
     assert {r.lang_pred for r in string_kernel.identify_languages(odd_documents, None).collect()} == {"und"}
 
 
+def test_texts_in_no_learned_language_are_not_told(spark, data_root):
+    rows = read_table(spark, tables(data_root), "documents").where("lang is not null and length(text) > 100").collect()
+    rng = np.random.default_rng(3)
+    noise = ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz    "), 400)) for _ in range(100)]  # made up: random letters
+    names = sorted({r.lang for r in rows})
+    told = lambda model, texts: np.mean(np.array(string_kernel.predict(model, texts)[1]) >= LEAST_LANGUAGE_SCORE)
+    for known in (names[:1], names[:2], names[:3], names):
+        learned = [r for r in rows[::2] if r.lang in known]
+        model = string_kernel.fit([r.text for r in learned], [r.lang for r in learned])
+        assert told(model, noise) <= 0.05
+        assert told(model, [r.text for r in rows[1::2] if r.lang in known]) >= 0.98
+        if len(known) in (2, 3):
+            assert told(model, [r.text for r in rows[1::2] if r.lang not in known]) <= 0.1
+
+
 def test_toxicity_of_held_out_documents(spark, data_root, odd_documents, no_documents):
     docs, labels = (read_table(spark, tables(data_root), t) for t in ("documents", "labels"))
     model = toxicity.train(docs.where(~held_out()), labels.where(~held_out()))
