@@ -20,9 +20,11 @@ from salesframe.llm.page_style import Styles, on_screen
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset(
-    "area audio base canvas datalist head iframe link map meta noembed noframes noscript object param rp script source "
-    "style svg template title track video".split()
+    "area audio base canvas datalist head iframe link meta noembed noframes noscript object param rp script source "
+    "style template title track video".split()
 )
+#: Parts of an SVG that describe it or are drawn only where something refers to them.
+UNDRAWN = frozenset("clippath defs desc lineargradient marker mask metadata pattern radialgradient symbol".split())
 #: Blocks that start a line of their own, and those that a blank line sets apart.
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -123,6 +125,12 @@ def is_hidden(element: Element, styles: Styles) -> bool:
     """Whether a browser would leave an element out."""
     tag, attributes = element.tag, element.attributes
     closed = "hidden" in attributes or tag == "dialog" and "open" not in attributes
+    if tag in UNDRAWN:
+        around = element.parent
+        while around and around.tag != "svg":
+            around = around.parent
+        if around:
+            return True
     return tag in UNSEEN or styles.hides(element, shown=not closed)
 
 
@@ -205,6 +213,8 @@ def lay_out(element: Element, styles: Styles, kept: bool = False) -> list[str]:
             elif tag == "input":
                 if (child.attributes.get("type") or "").lower() in ("submit", "button", "reset"):
                     out.text(child.attributes.get("value") or "", kept)
+            elif tag == "text":  # each text of a drawing has a place of its own
+                out.add(lay_out(child, styles))
             elif tag in BLOCKS:
                 spaced = tag in SPACED and not (tag in LISTS and element.tag == "li")
                 out.end_line(kept)

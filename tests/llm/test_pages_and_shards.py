@@ -40,6 +40,12 @@ def test_style_rules_hide_as_on_a_screen():
     assert shown("} { , > {display:none} .a { color: red; content: '}' ")
 
 
+def test_texts_of_drawings_and_maps_are_shown():
+    drawing = "<svg><title>no</title><desc>no</desc><defs><text>no</text></defs><g><text>Jan <tspan>5</tspan></text><text>Feb</text></g></svg>"
+    assert visible_text(f"<p>Sales</p>{drawing}<map name=m><area alt=no><a>North</a></map>") == "Sales\n\nJan 5\nFeb\nNorth"
+    assert visible_text("<p><desc>text</desc>") == "text"
+
+
 def test_odd_pages(spark):
     pages = [(1, None), (2, ""), (3, "plain"), (4, "<div>" * 5000 + "deep"), (5, "</p></td><li>x<table><td>y"), (6, "<p>a\0b&#0;<!-- c"), (1, None)]
     rows = extract_text(spark.createDataFrame(pages, "page_id long, html string")).collect()
