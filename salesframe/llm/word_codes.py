@@ -20,8 +20,11 @@ SEPARATOR, LETTER, SINGLE, OTHER = 0, 1, 2, 3
 #: Codes from here on are no characters; callers use them for marks of their own.
 FIRST_MARK = sys.maxunicode + 1
 
-_BASE = 0x9E3779B97F4A7C15
-_WORD = (1 << 64) - 1
+#: Spans are hashed modulo a prime: modulo a power of two, texts with equal hashes are easy to build.
+_PRIME_BITS = np.uint64(31)
+_PRIME = np.uint64((1 << 31) - 1)
+_CACHED = 1 << 13
+_BASES = (1_103_515_245, 1_583_458_089)
 
 
 class Words(NamedTuple):
@@ -88,18 +91,24 @@ def letter_number_symbol() -> np.ndarray:
     return kinds
 
 
-_powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+def _folded(x: np.ndarray) -> np.ndarray:
+    """Values below 2**62 as smaller ones with the same remainder."""
+    return (x & _PRIME) + (x >> _PRIME_BITS)
 
 
-def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers 0..n of the hash base and of its inverse, modulo 2**64."""
-    if len(_powers[0]) <= n:
-        size = max(n + 1, CHUNK_CHARS + 1)
-        for k, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
-            p = np.full(size, base, np.uint64)
-            p[0] = 1
-            _powers[k] = np.multiply.accumulate(p)
-    return _powers[0], _powers[1]
+def _remainders(x: np.ndarray) -> np.ndarray:
+    """Values below 2**62 modulo the prime."""
+    x = _folded(_folded(x))
+    return x + ((x + np.uint64(1)) >> _PRIME_BITS) & _PRIME
+
+
+@cache
+def _powers(base: int, size: int) -> np.ndarray:
+    """Powers 0..size-1 of ``base`` modulo the prime; ``size`` is a power of two."""
+    if size == 1:
+        return np.ones(1, np.uint64)
+    half = _powers.__wrapped__(base, size // 2)
+    return np.concatenate([half, _remainders(half * np.uint64(pow(base, size // 2, int(_PRIME))))])
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -109,12 +118,40 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+class PrefixPolynomials:
+    """Hashes of any spans of a sequence, from the prefix sums of two polynomials modulo a prime.
+
+    The polynomials may read different values (below 2**31) of the same places.
+    """
+
+    def __init__(self, first: np.ndarray, second: np.ndarray):
+        self.size = 1 << max(len(first), CHUNK_CHARS).bit_length()
+        self.sums = []
+        for base, values in zip(_BASES, (first, second)):
+            powers, sums = _powers(base, self.size), np.zeros(len(values) + 1, np.uint64)
+            for k in range(0, len(values), _CACHED):  # short runs stay in the processor's cache
+                terms = _folded(values[k : k + _CACHED] * powers[k : k + _CACHED][: len(values) - k])
+                terms[0] += sums[k]
+                np.cumsum(terms, out=sums[k + 1 : k + 1 + len(terms)])
+            self.sums.append(sums)
+
+    def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of each span; equal spans hash alike wherever they stand."""
+        hashes = np.empty(len(starts), np.uint64)
+        inverses = [_powers(pow(base, -1, int(_PRIME)), self.size) for base in _BASES]
+        for k in range(0, len(starts), _CACHED):
+            s, e = starts[k : k + _CACHED], ends[k : k + _CACHED]
+            low, high = (
+                _remainders(_folded(_folded(sums[e] - sums[s])) * inverse[s]) for sums, inverse in zip(self.sums, inverses)
+            )
+            hashes[k : k + _CACHED] = mixed(low | high << _PRIME_BITS)
+        return hashes
+
+
 def hash_spans(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of codes; equal spans hash alike wherever they stand."""
-    powers, inverse = _powers_to(len(codes))
-    sums = np.zeros(len(codes) + 1, np.uint64)
-    np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * powers[: len(codes)], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * inverse[starts])
+    values = codes.astype(np.uint64) + np.uint64(1)
+    return PrefixPolynomials(values, values).spans(starts, ends)
 
 
 def find_words(codes: np.ndarray, bounds: np.ndarray, classes: np.ndarray) -> Words:

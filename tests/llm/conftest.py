@@ -40,3 +40,12 @@ def odd_documents(spark, odd_texts):
 @pytest.fixture(scope="session")
 def no_documents(spark):
     return spark.createDataFrame([], SCHEMA)
+
+
+@pytest.fixture(scope="session")
+def clashing_words():
+    """Two words of 1,024 letters whose polynomial hashes are equal modulo a power of two."""
+    a, b = "a", "b"
+    for _ in range(10):
+        a, b = a + b, b + a
+    return a, b

@@ -68,3 +68,9 @@ def test_pieces_hold_the_documents_tokens(odd_documents, no_documents, tokenizer
     for _, s in pieces.sort_values("offset").groupby("sequence_id"):
         assert s.offset.tolist() == [0, *s.length.cumsum()[:-1]]
     assert pack_documents(no_documents, vocabulary, 2).count() == 0
+
+
+def test_long_words_built_to_clash_keep_their_own_ids(clashing_words, tokenizer, vocabulary):
+    e = WordBpe(vocabulary).encode(list(clashing_words))
+    for i, word in enumerate(clashing_words):
+        assert e.ids[e.bounds[i] : e.bounds[i + 1]].tolist() == tokenizer.encode(word, add_special_tokens=False).ids

@@ -116,3 +116,9 @@ def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(1, 30)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {i: 1 for i in range(1, 31)} | {i: 100 for i in range(100, 140)}
+
+
+def test_long_words_built_to_clash_make_different_sets(clashing_words):
+    first, second = clashing_words
+    grams, bounds = ngram_join.ngram_sets([f"one {first} two", f"one {second} two"], 3)
+    assert len(grams) == 2 and grams[0] != grams[1]
