@@ -14,6 +14,7 @@ from salesframe.llm import (
     ngram_join,
     packing,
     page_text,
+    phrases,
     slot_sharding,
     spotsigs,
     string_kernel,
@@ -96,3 +97,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The visible text of every web page."""
     return page_text.extract_text(read_table(spark, tables_dir, "pages"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
