@@ -15,6 +15,7 @@ from salesframe.llm import (
     packing,
     page_text,
     phrases,
+    secret_scan,
     slot_sharding,
     spotsigs,
     string_kernel,
@@ -102,3 +103,14 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2,000 phrases of each language whose words belong together most."""
     return phrases.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The secrets in every document: counts by pattern, a digest of those spans, and all spans."""
+    found = secret_scan.find_secrets(read_table(spark, tables_dir, "documents"))
+    count = lambda kind: F.size(F.filter("sure", lambda s: s["kind"] == secret_scan.KINDS.index(kind))).cast("long")
+    return found.select(
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(secret_scan.span_list(F.col("sure")), 256).alias("base_sha256"),
+        secret_scan.span_list(F.concat("sure", "learned")).alias("spans"),
+    )
