@@ -6,7 +6,7 @@ network reads each candidate with the characters around it. It learns from findi
 that carry a label, half of them moved to harmless surroundings, so that it knows a
 secret by its own look too. Its scores are calibrated on findings kept for that,
 and the threshold is the highest one that still finds the wanted share of each kind,
-moved or not; what is more likely harmless is never reported. One long ordinary word
+moved or not. What is more likely harmless is never reported. One long ordinary word
 of each text shows the network what prose looks like.
 """
 
@@ -177,6 +177,18 @@ def fit(findings: list[tuple[str, str, str]], kinds: np.ndarray, recall: float =
     return Network(*values, slope, offset, float(threshold))
 
 
+def fit_trusted(findings: list[tuple[str, str, str]], kinds: np.ndarray, recall: float) -> Network | None:
+    """Train without candidates that only lack a pattern: each half is first judged by a network of the other half."""
+    trusted = np.ones(len(findings), bool)
+    for half in (0, 1):
+        mine = np.arange(len(findings)) // 4 % 2 == half
+        network = fit([f for f, m in zip(findings, mine) if not m], kinds[~mine], recall)
+        judged = np.flatnonzero(mine & (kinds == -1))
+        if network and len(judged):
+            trusted[judged] = chances([findings[i] for i in judged], network) < network.threshold
+    return fit([f for f, t in zip(findings, trusted) if t], kinds[trusted], recall)
+
+
 def train(found: DataFrame, size: int = TRAINING_FINDINGS, recall: float = RECALL) -> Network | None:
     """Learn from at most ``size`` distinct secrets and as many harmless candidates of ``find_candidates``."""
     each = found.select(F.inline("found")).groupBy("value").agg(F.max(F.struct("kind", "before", "after")).alias("f"))
@@ -185,7 +197,7 @@ def train(found: DataFrame, size: int = TRAINING_FINDINGS, recall: float = RECAL
         rows = each.where((F.col("f.kind") >= 0) == secret).orderBy(F.xxhash64("value"), "value").limit(size)
         drawn += rows.select("f.before", "value", "f.after", "f.kind").collect()
     drawn = [drawn[i] for i in np.random.default_rng(5).permutation(len(drawn))]
-    return fit([tuple(r[:3]) for r in drawn], np.array([r.kind for r in drawn], int), recall)
+    return fit_trusted([tuple(r[:3]) for r in drawn], np.array([r.kind for r in drawn], int), recall)
 
 
 def chances(findings: list[tuple[str, str, str]], network: Network) -> np.ndarray:
