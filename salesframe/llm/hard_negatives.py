@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 
 from salesframe.sources.tables import new_output_dir, write_table
 
-#: At most about so many vectors and anchors in a tile, and anchors that are estimated at once.
+#: At most about so many vectors and anchors in a tile, parts of the vectors at least, and
+#: anchors that are estimated at once.
 TILE_ROWS = 1 << 15
 TILE_ANCHORS = 1 << 10
+LEAST_PARTS = 12
 AT_ONCE = 32
 #: Bits of each component of a quantised anchor.
 PLANES = 6
@@ -147,7 +149,7 @@ def index_vectors(rows: DataFrame, scale: int = 256) -> tuple[DataFrame, np.ndar
     usable = rows.where("vec_id is not null and label is not null and embedding is not null").where(finite)
     count, size = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
     size = max(size or 0, 1)
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-count // TILE_ROWS))
+    parts = max(LEAST_PARTS, -(-count // TILE_ROWS))
     turn = rotation(size)
     shared = spark.sparkContext.broadcast(turn)
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long"))
