@@ -34,10 +34,12 @@ UNKNOWN = "und"
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 BLANKS = b" \t"
 #: Bytes of text that are processed at once, and fingerprints that are counted at once.
-PART_BYTES = 1 << 21
-BATCH = 1 << 22
+PART_BYTES = 1 << 20
+BATCH = 1 << 21
 #: The filter has 2**FILTER_BITS bits (8 MB) however large the corpus is.
 FILTER_BITS = 26
+#: Parts in which the phrases of one language are processed.
+PARTS = 64
 
 _CLASSES = np.full(256, wc.LETTER, np.uint8)
 _CLASSES[list(BLANKS + PIECE_ENDS)] = wc.SEPARATOR
@@ -249,6 +251,11 @@ def _joined(first: str, size: str) -> F.Column:
     return F.expr(f"array_join(slice(split(phrase, ' '), int({first}), int({size})), ' ')")
 
 
+def _part() -> F.Column:
+    """Languages are dealt out in parts, since one of them may hold most phrases."""
+    return F.pmod(F.xxhash64("phrase"), F.lit(PARTS)).cast("int")
+
+
 def score_phrases(counts: DataFrame) -> DataFrame:
     """Every phrase of two words or more at its weakest cut.
 
@@ -261,8 +268,9 @@ def score_phrases(counts: DataFrame) -> DataFrame:
     cuts = cuts.select("lang", "phrase", "words", F.col("times").alias("a"), "k",
                        _joined("1", "k").alias("left"), _joined("k + 1", "words - k").alias("right"))
     part = lambda name, count: counts.select("lang", F.col("phrase").alias(name), F.col("times").alias(count))
-    whole = counts.where("words = 0").select("lang", F.col("times").alias("n"))
-    scored = cuts.join(part("left", "l"), ["lang", "left"]).join(part("right", "r"), ["lang", "right"]).join(whole, "lang")
+    whole = counts.where("words = 0").select("lang", F.col("times").alias("n"), F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
+    scored = cuts.join(part("left", "l"), ["lang", "left"]).join(part("right", "r"), ["lang", "right"])
+    scored = scored.withColumn("part", _part()).join(whole, ["lang", "part"])
     exact = "cast(1000 * cast(a as decimal(17, 0)) * cast(n as decimal(16, 0)) as decimal(38, 0))"
     score = F.expr(f"{exact} div (cast(l as decimal(19, 0)) * cast(r as decimal(18, 0)))")
     weakest = F.min(F.struct(score.alias("score"), "k", "l", "r", "n")).alias("w")
@@ -280,9 +288,9 @@ def inside_longer(counts: DataFrame) -> DataFrame:
     return inner.groupBy("lang", "phrase").agg(F.max("longest_count").alias("longest_count"))
 
 
-def best_of_each(rows: DataFrame, group: str, order: list, size: int, parts: int = 64) -> DataFrame:
+def best_of_each(rows: DataFrame, group: str, order: list, size: int) -> DataFrame:
     """The first ``size`` rows of each ``group`` with their ``rank``; large groups are first cut down in parts."""
-    for keys in ([group, F.pmod(F.xxhash64("phrase"), F.lit(parts))], [group]):
+    for keys in ([group, _part()], [group]):
         ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long"))
         rows = ranked.where(F.col("rank") <= size)
     return rows

@@ -106,9 +106,9 @@ def _remainders(x: np.ndarray) -> np.ndarray:
 def _powers(base: int, size: int) -> np.ndarray:
     """Powers 0..size-1 of ``base`` modulo the prime; ``size`` is a power of two."""
     if size == 1:
-        return np.ones(1, np.uint64)
+        return np.ones(1, np.uint32)
     half = _powers.__wrapped__(base, size // 2)
-    return np.concatenate([half, _remainders(half * np.uint64(pow(base, size // 2, int(_PRIME))))])
+    return np.concatenate([half, _remainders(half * np.uint64(pow(base, size // 2, int(_PRIME)))).astype(np.uint32)])
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
