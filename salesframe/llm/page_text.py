@@ -9,6 +9,8 @@ lines between paragraphs, list marks, and table cells in aligned columns.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Generator
 from html.parser import HTMLParser
 from itertools import zip_longest
 
@@ -51,8 +53,8 @@ ENDS = {
 ENDS |= {tag: ({"p"}, {"button", "td", "th", "table", "object"}) for tag in BLOCKS - {"li", "dt", "dd", "option", "optgroup", "body", "html"}}
 #: Start tags that leave an open head open. Any other one, and any text, begins the body.
 IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
-#: Elements deeper than this are written into their ancestor at this depth.
-MAX_DEPTH = 200
+#: The most columns that one cell takes, as browsers have it.
+MAX_SPAN = 1000
 
 
 class Element:
@@ -74,6 +76,7 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html", {})
         self.open = [self.root]
+        self.depth: Counter[str] = Counter()  # open elements by tag
         self.sheets: list[Element] = []
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -81,11 +84,11 @@ class TreeBuilder(HTMLParser):
             if tag in ("head", "html"):
                 return
             if tag not in IN_HEAD:
-                self.open.pop()
+                self.close_from(len(self.open) - 1)
         ended, shields = ENDS.get(tag, ((), ()))
-        for k in range(len(self.open) - 1, 0, -1):
+        for k in range(len(self.open) - 1, 0, -1) if any(map(self.depth.__getitem__, ended)) else ():
             if self.open[k].tag in ended:
-                del self.open[k:]
+                self.close_from(k)
                 break
             if self.open[k].tag in shields:
                 break
@@ -93,23 +96,29 @@ class TreeBuilder(HTMLParser):
         self.open[-1].children.append(element)
         if tag == "style":
             self.sheets.append(element)
-        if tag not in VOID and len(self.open) < MAX_DEPTH:
+        if tag not in VOID:
             self.open.append(element)
+            self.depth[tag] += 1
+
+    def close_from(self, k: int) -> None:
+        """End the open elements from number ``k`` on."""
+        self.depth.subtract(e.tag for e in self.open[k:])
+        del self.open[k:]
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        for k in range(len(self.open) - 1, 0, -1):
+        for k in range(len(self.open) - 1, 0, -1) if self.depth[tag] else ():
             if self.open[k].tag == tag:
-                del self.open[k:]
+                self.close_from(k)
                 return
             if self.open[k].tag in ("td", "th", "table") and tag not in ("tr", "table", "tbody", "thead", "tfoot", "body", "html"):
                 return
 
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
-            self.open.pop()
+            self.close_from(len(self.open) - 1)
         self.open[-1].children.append(data)
 
     def styles(self) -> Styles:
@@ -180,13 +189,29 @@ def _number(value: str | None, otherwise: int) -> int:
     return int(value) if value and re.fullmatch(r"\s*-?[0-9]{1,6}\s*", value) else otherwise
 
 
-def lay_out(element: Element, styles: Styles, kept: bool = False) -> list[str]:
+def result_of(call: Generator) -> list[str]:
+    """What a layout step returns. Steps hand out the steps they need, so that pages may be nested to any depth."""
+    steps, value = [call], None
+    while steps:
+        try:
+            steps.append(steps[-1].send(value))
+            value = None
+        except StopIteration as end:
+            steps.pop()
+            value = end.value
+    return value
+
+
+def lay_out(element: Element, styles: Styles, kept: bool = False) -> Generator:
     """The lines that an element's content takes."""
     out = Layout()
 
-    def write(node: Element, kept: bool) -> None:
+    def write(node: Element, kept: bool) -> Generator:
         number = _number(node.attributes.get("start"), 1)
+        folded = node.tag == "details" and "open" not in node.attributes
         for child in node.children:
+            if folded and (isinstance(child, str) or child.tag != "summary"):
+                continue
             if isinstance(child, str):
                 out.text(child, kept)
                 continue
@@ -194,12 +219,14 @@ def lay_out(element: Element, styles: Styles, kept: bool = False) -> list[str]:
             if is_hidden(child, styles):
                 continue
             if tag == "br":
-                if out.line:
+                if "".join(out.line).strip():
                     out.end_line(kept)
+                else:
+                    out.line, out.blank = [], True
             elif tag == "table":
                 out.end_line()
                 out.blank = True
-                out.add(table_lines(child, styles))
+                out.add((yield table_lines(child, styles)))
                 out.blank = True
             elif tag == "li":
                 mark = "- "
@@ -207,38 +234,65 @@ def lay_out(element: Element, styles: Styles, kept: bool = False) -> list[str]:
                     number = _number(child.attributes.get("value"), number)
                     mark = f"{number}. "
                     number += 1
-                out.add(lay_out(child, styles), mark, " " * len(mark))
+                out.add((yield lay_out(child, styles)), mark, " " * len(mark))
             elif tag == "img":
                 out.text(child.attributes.get("alt") or "", kept)
             elif tag == "input":
                 if (child.attributes.get("type") or "").lower() in ("submit", "button", "reset"):
                     out.text(child.attributes.get("value") or "", kept)
             elif tag == "text":  # each text of a drawing has a place of its own
-                out.add(lay_out(child, styles))
+                out.add((yield lay_out(child, styles)))
             elif tag in BLOCKS:
                 spaced = tag in SPACED and not (tag in LISTS and element.tag == "li")
                 out.end_line(kept)
                 out.blank |= spaced
                 if tag in ("blockquote", "dd"):
-                    out.add(lay_out(child, styles), "  ", "  ")
+                    out.add((yield lay_out(child, styles)), "  ", "  ")
                 else:
-                    write(child, kept or tag == "pre")
+                    yield write(child, kept or tag == "pre")
                 out.end_line(kept or tag == "pre")
                 out.blank |= spaced
             else:
-                write(child, kept or tag == "textarea")
+                yield write(child, kept or tag == "textarea")
 
-    write(element, kept)
+    yield write(element, kept)
     out.end_line(kept)
     return out.lines
 
 
-def table_lines(table: Element, styles: Styles) -> list[str]:
+class Grid:
+    """Rows of table cells, each in its column, below cells that span several rows."""
+
+    def __init__(self) -> None:
+        self.rows: list[list[list[str]]] = []
+        self.spans: Counter[int] = Counter()  # rows that a cell above still takes, by column
+
+    def begin_row(self) -> None:
+        self.rows.append([])
+
+    def add(self, cell: list[str], columns: int, rows: int) -> None:
+        row = self.rows[-1]
+        self.skip_taken()
+        self.spans.update({c: rows - 1 for c in range(len(row), len(row) + columns) if rows > 1})
+        row += [cell, *[[]] * (columns - 1)]
+
+    def skip_taken(self) -> None:
+        row = self.rows[-1]
+        while self.spans[len(row)] > 0:
+            self.spans[len(row)] -= 1
+            row.append([])
+
+    def end_row(self) -> None:
+        self.skip_taken()
+        self.spans.subtract([c for c, left in self.spans.items() if left > 0 and c >= len(self.rows[-1])])
+
+
+def table_lines(table: Element, styles: Styles) -> Generator:
     """A table's caption and rows, with cells of a column starting at one place."""
     captions: list[str] = []
-    rows: list[list[list[str]]] = []
+    grid = Grid()
 
-    def gather(node: Element) -> None:
+    def gather(node: Element) -> Generator:
         for child in node.children:
             if isinstance(child, str):
                 if child.strip():
@@ -246,23 +300,23 @@ def table_lines(table: Element, styles: Styles) -> list[str]:
             elif is_hidden(child, styles):
                 continue
             elif child.tag in ("tbody", "thead", "tfoot"):
-                gather(child)
+                yield gather(child)
             elif child.tag == "tr":
-                row = []
+                grid.begin_row()
                 for cell in child.children:
                     if isinstance(cell, str):
-                        cells = [cell.strip()] if cell.strip() else None
-                        span = 1
-                    else:
-                        cells = None if is_hidden(cell, styles) else [x for x in lay_out(cell, styles) if x]
-                        span = min(100, max(1, _number(cell.attributes.get("colspan"), 1)))
-                    if cells is not None:
-                        row += [cells, *[[]] * (span - 1)]
-                rows.append(row)
+                        if cell.strip():
+                            grid.add([cell.strip()], 1, 1)
+                    elif not is_hidden(cell, styles):
+                        lines = yield lay_out(cell, styles)
+                        span = lambda name, most: min(most, max(1, _number(cell.attributes.get(name), 1)))
+                        grid.add([x for x in lines if x], span("colspan", MAX_SPAN), span("rowspan", len(node.children)))
+                grid.end_row()
             elif child.tag not in ("col", "colgroup"):
-                captions.extend(lay_out(child, styles))
+                captions.extend((yield lay_out(child, styles)))
 
-    gather(table)
+    yield gather(table)
+    rows = grid.rows
     widths = [max(len(x) for cell in column for x in cell or [""]) if any(column) else 0 for column in zip_longest(*rows, fillvalue=[])]
     lines = list(captions)
     for row in rows:
@@ -276,7 +330,7 @@ def visible_text(html: str) -> str:
     builder = TreeBuilder()
     builder.feed(html.replace("\0", ""))
     builder.close()
-    return "\n".join(lay_out(builder.root, builder.styles()))
+    return "\n".join(result_of(lay_out(builder.root, builder.styles())))
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:

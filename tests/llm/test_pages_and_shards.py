@@ -40,6 +40,23 @@ def test_style_rules_hide_as_on_a_screen():
     assert shown("} { , > {display:none} .a { color: red; content: '}' ")
 
 
+def test_pages_may_be_nested_to_any_depth():
+    hidden = "<script>no</script><p hidden>no</p>"
+    assert visible_text("<div>" * 250 + hidden + "hi") == "hi"
+    assert visible_text("<ul><li>" * 1500 + hidden + "hi").endswith("- hi")
+    assert visible_text("<b>" * 100_000 + "hi" + "</i></b>" * 100_000 + "!") == "hi!"
+
+
+def test_cells_over_several_rows_keep_their_columns():
+    table = "<table><tr><td rowspan=2>a<td>b<td rowspan=0>c<tr><td>d<tr><td>e<td colspan=2>f<tr><td>g</table>"
+    assert visible_text(table).split("\n") == ["a  b  c", "   d", "e  f", "g"]
+
+
+def test_breaks_and_folded_details():
+    assert visible_text("one<br><br>two<br> <br>three<br>four") == "one\n\ntwo\n\nthree\nfour"
+    assert visible_text("<details>no<summary>More</summary><p>no</details><details open><p>text</details>") == "More\n\ntext"
+
+
 def test_texts_of_drawings_and_maps_are_shown():
     drawing = "<svg><title>no</title><desc>no</desc><defs><text>no</text></defs><g><text>Jan <tspan>5</tspan></text><text>Feb</text></g></svg>"
     assert visible_text(f"<p>Sales</p>{drawing}<map name=m><area alt=no><a>North</a></map>") == "Sales\n\nJan 5\nFeb\nNorth"
