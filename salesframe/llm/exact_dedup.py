@@ -55,12 +55,13 @@ def drop_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
 
     Of rows that repeat a kept doc_id with the same text, one stays.
     """
-    rows = docs.withColumn("_sha", F.sha2(normalised(F.col("text")), 256))
+    # the rows are held as one value, so that no name of theirs can clash
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", F.sha2(normalised(F.col("text")), 256).alias("sha"))
     groups = content_groups(docs, keep).where("kept").groupBy("doc_id", "text_sha256").agg(F.count("*").alias("times"))
-    groups = write_table(groups, new_output_dir(docs.sparkSession, "exact_dedup_kept")).toDF("_id", "_text", "times")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_sha") == F.col("_text"))
+    groups = write_table(groups, new_output_dir(docs.sparkSession, "exact_dedup_kept")).toDF("kept_id", "kept_sha", "times")
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("sha") == F.col("kept_sha"))
     kept = rows.join(groups.where("times = 1"), same, "left_semi")
     repeated = groups.where("times > 1")
     if not repeated.isEmpty():
-        kept = kept.unionByName(rows.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "_sha"]))
-    return kept.drop("_sha")
+        kept = kept.unionByName(rows.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "sha"]))
+    return kept.select("row.*")

@@ -122,3 +122,10 @@ def test_long_words_built_to_clash_make_different_sets(clashing_words):
     first, second = clashing_words
     grams, bounds = ngram_join.ngram_sets([f"one {first} two", f"one {second} two"], 3)
     assert len(grams) == 2 and grams[0] != grams[1]
+
+
+def test_dropping_copies_keeps_columns_of_any_name(spark):
+    names = ["doc_id", "text", "_id", "_sha", "_text", "kept_id", "kept_sha", "times", "row", "a.b"]
+    docs = spark.createDataFrame([(1, "x", *"abcdefgh"), (2, "X", *"abcdefgh"), (3, None, *"ijklmnop")], names)
+    kept = drop_copies(docs)
+    assert kept.columns == names and sorted(r.doc_id for r in kept.collect()) == [1, 3]
