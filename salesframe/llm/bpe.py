@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from salesframe.llm import word_codes as wc
 
 #: Encoded words that a worker keeps before it starts afresh.
-MAX_KNOWN_WORDS = 1_200_000
+MAX_KNOWN_WORDS = 600_000
 WORD_END = "</w>"
 
 
@@ -246,10 +246,9 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = word_bpe(local_vocabulary(vocabulary))
         for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
             counts, ids_sha, text_sha = [], [], []
-            for part in wc.chunks([len(t) for t in texts]):
-                e = bpe.encode(texts[part])
+            for _, texts in wc.text_runs(batch):
+                e = bpe.encode(texts)
                 decoded = bpe.decoded_words()
                 b, w, numbers = e.bounds.tolist(), e.word_bounds.tolist(), e.words.tolist()
                 for i in range(len(b) - 1):

@@ -67,9 +67,8 @@ def set_key(grams: np.ndarray) -> int:
 
 
 def _sets_in(batch: pa.RecordBatch, width: int) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
-    ids, texts = batch.column(0).to_pylist(), [t or "" for t in batch.column(1).to_pylist()]
-    for part in wc.chunks([len(t) for t in texts]):
-        yield (ids[part], *ngram_sets(texts[part], width))
+    for ids, texts in wc.text_runs(batch):
+        yield (ids, *ngram_sets(texts, width))
 
 
 def _columns(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:

@@ -163,10 +163,9 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, windows: Seque
 
         held = 0
         for batch in batches:
-            ids, texts = batch.column(0).to_pylist(), [t or "" for t in batch.column(1).to_pylist()]
-            for part in wc.chunks([len(t) for t in texts]):
-                e = bpe.encode(texts[part])
-                for i, doc_id in enumerate(ids[part]):
+            for ids, texts in wc.text_runs(batch):
+                e = bpe.encode(texts)
+                for i, doc_id in enumerate(ids):
                     doc_ids.append(doc_id)
                     tokens.append(np.append(e.ids[e.bounds[i] : e.bounds[i + 1]], np.uint32(end_id)).astype(np.uint32))
                     held += len(tokens[-1])

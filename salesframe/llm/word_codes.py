@@ -14,6 +14,8 @@ from functools import cache
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 CHUNK_CHARS = 1 << 19
 SEPARATOR, LETTER, SINGLE, OTHER = 0, 1, 2, 3
@@ -48,6 +50,13 @@ def chunks(sizes: list[int], limit: int = CHUNK_CHARS) -> Iterator[slice]:
         yield slice(first, len(sizes))
 
 
+def text_runs(batch: pa.RecordBatch) -> Iterator[tuple[list, list[str]]]:
+    """The ids (first column) and texts (second) of a batch, about ``CHUNK_CHARS`` characters at a time; null is empty."""
+    for run in chunks(pc.binary_length(batch.column(1)).fill_null(0).to_pylist()):
+        rows = batch.slice(run.start, run.stop - run.start)
+        yield rows.column(0).to_pylist(), [t or "" for t in rows.column(1).to_pylist()]
+
+
 def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """All code points of ``texts`` in one array, and the bounds of each text in it."""
     bounds = np.zeros(len(texts) + 1, np.int64)
