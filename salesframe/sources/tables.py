@@ -11,9 +11,13 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesframe.sources.paths import join_path
 
+#: Narrow tables of up to so many rows may be sent to every executor.
+MAX_BROADCAST_ROWS = 100_000
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One source table of ``tables_dir``; column pruning and filters reach the scan."""
@@ -51,6 +55,11 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when a count proves it small; unchanged otherwise."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def is_local_path(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from salesframe.functions.cells import MISSING_TOKENS
 from salesframe.operators.ingest import prepare_csv_rows
 from salesframe.plans import csv_jobs
-from salesframe.sources.csv_files import csv_tables, read_sales_csv
+from salesframe.sources import csv_files
+from salesframe.sources.csv_files import csv_records, csv_tables, read_sales_csv
 
 # Invented export files: aliases differ per file; quotes, a line break inside
 # a quoted field, short and long rows, empty lines, tokens, a byte-order mark
@@ -73,6 +74,33 @@ def test_cells_match_python_csv(spark, workdir):
     assert got == expected_cells()
 
 
+def test_record_numbers_across_runs_and_splits(spark, workdir, monkeypatch):
+    write_files(workdir)
+    monkeypatch.setattr(csv_files, "RUN_LINES", 3)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    try:
+        cells = read_sales_csv(spark, workdir).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(((os.path.basename(r.file_path), *r[1:]) for r in cells), key=str) == expected_cells()
+
+
+def test_a_field_that_is_never_closed_is_named(spark, workdir, monkeypatch):
+    # a file broken on purpose
+    with open(f"{workdir}/broken.csv", "w") as f:
+        f.write("id,name\n1,x\n2,\"never closed\n" + "3,y\n" * 50)
+    assert csv_records(spark, workdir).count() == 3
+    monkeypatch.setattr(csv_files, "MOST_RECORD_LINES", 20)
+    with pytest.raises(Exception, match="broken.csv: the quoted field that opens in line 3 is never closed"):
+        csv_records(spark, workdir).count()
+
+
+def test_ordinary_records_are_read_once_and_not_shuffled(spark, workdir):
+    write_files(workdir)
+    plan = csv_records(spark, workdir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") <= 6 and plan.count("Exchange hashpartitioning") == 1 and "Window" not in plan
+
+
 def test_conformed_rows_per_file(spark, workdir):
     write_files(workdir)
     headers, rows = csv_tables(spark, workdir)
