@@ -154,7 +154,7 @@ def numeric_columns(df: DataFrame, candidates=RANGE_COLUMNS) -> list[str]:
 
 
 def _as_double(df: DataFrame, name: str) -> Column:
-    c = F.col(name)
+    c = F.col(f"`{name}`")
     if isinstance(df.schema[name].dataType, BooleanType):
         c = c.cast("int")
     return c.cast("double")
@@ -186,11 +186,14 @@ def filter_range(df: DataFrame, column: str, lo: float | None = None, hi: float
     """
     src = bounds_from if bounds_from is not None else df
     v = _as_double(src, column)
-    row = src.agg(F.min(v).alias("lo"), F.max(v).alias("hi")).first()
-    if row["lo"] is None:
+    if lo is None or hi is None:
+        row = src.agg(F.min(v).alias("lo"), F.max(v).alias("hi")).first()
+        if row["lo"] is None:
+            return df
+        lo = row["lo"] if lo is None else lo
+        hi = row["hi"] if hi is None else hi
+    elif src.where(v.isNotNull()).isEmpty():  # ends at the first value found
         return df
-    lo = row["lo"] if lo is None else lo
-    hi = row["hi"] if hi is None else hi
     return df.where(_as_double(df, column).between(F.lit(float(lo)), F.lit(float(hi))))
 
 

@@ -235,6 +235,17 @@ def csv_tables(spark: SparkSession, path: str, text: DataFrame | None = None) ->
     return headers, rows
 
 
+def table_cells(headers: DataFrame, rows: DataFrame) -> DataFrame:
+    """One row per record of ``csv_tables`` and header field; see ``read_sales_csv``."""
+    cells = rows.join(headers, "file_path").select(
+        "file_path", "line_no", F.posexplode("names").alias("_pos", "column_name"), "fields"
+    )
+    return cells.select(
+        "file_path", "line_no", (F.col("_pos") + 1).cast("int").alias("column_index"), "column_name",
+        null_missing(F.try_element_at(F.col("fields"), F.col("_pos") + 1)).alias("value"),
+    )
+
+
 def read_sales_csv(spark: SparkSession, path: str, text: DataFrame | None = None) -> DataFrame:
     """Cells of every CSV file under ``path``, one row per data record and header field.
 
@@ -243,12 +254,4 @@ def read_sales_csv(spark: SparkSession, path: str, text: DataFrame | None = None
     missing fields, extra fields are dropped, and cells that are exactly a
     missing-value token are null. Header-only files give no rows.
     """
-    headers, rows = csv_tables(spark, path, text)
-    joined = rows.join(headers, "file_path")
-    cells = joined.select(
-        "file_path", "line_no", F.posexplode("names").alias("_pos", "column_name"), "fields"
-    )
-    return cells.select(
-        "file_path", "line_no", (F.col("_pos") + 1).cast("int").alias("column_index"), "column_name",
-        null_missing(F.try_element_at(F.col("fields"), F.col("_pos") + 1)).alias("value"),
-    )
+    return table_cells(*csv_tables(spark, path, text))
