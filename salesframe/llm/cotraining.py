@@ -1,9 +1,9 @@
 """Quality scores by co-training on two views of a document.
 
 One classifier sees the text, the other what is known about the page: its source
-and language, its length and layout. Both start from labelled documents. In every
-round each labels the unlabelled documents it is surest about, and the other one
-learns from them. Their calibrated scores are then combined.
+and language, its length and layout. Both start from a sample of labelled documents.
+In every round both score all unlabelled documents, and each learns from some that
+the other one is sure about. Their calibrated scores are then combined.
 """
 
 from __future__ import annotations
@@ -20,11 +20,13 @@ from salesframe.llm.linear import Features, calibrated, fit_logistic, sigmoid
 from salesframe.llm.samples import sample_ids, with_rows
 
 DIMS = 1 << 16
-#: Documents per label (good, bad, none) to learn from, and rounds of exchange.
+#: Documents per label (good, bad) to learn from, and rounds of exchange.
 TRAINING_TEXTS = 2500
 ROUNDS = 3
-#: The share of the unlabelled documents that each view labels per round.
-EXCHANGED = 0.1
+#: Different texts that each view labels for the other one per round, drawn from all
+#: unlabelled documents whose log-odds in its eyes are at least ``SURE`` from even.
+EXCHANGED = 500
+SURE = 2.0
 #: Documents count as good from this combined score on.
 GOOD = 0.5
 
@@ -39,8 +41,11 @@ class View(NamedTuple):
 
 
 class Model(NamedTuple):
+    """Both views, and the log-odds of a good document before anything is known about it."""
+
     text: View
     page: View
+    prior: float
 
 
 def _hashed(numbers: np.ndarray, kind: int) -> np.ndarray:
@@ -91,57 +96,92 @@ def views(texts: list[str], sources: list, languages: list) -> tuple[Features, F
     return text, Features(steps(10, *layout, *named), np.tile(rows, len(layout) + 2), n, DIMS)
 
 
-def fit(texts: list[str], sources: list, languages: list, labels: np.ndarray) -> Model:
-    """Co-train both views on documents with labels 1 (good), 0 (bad) or nan (none)."""
+class Lessons(NamedTuple):
+    """Documents as both views see them, and what each view is told about them (nan for nothing)."""
+
+    features: tuple[Features, Features]
+    told: tuple[np.ndarray, np.ndarray]
+
+
+def lessons(texts: list[str], sources: list, languages: list, *told: np.ndarray) -> Lessons:
     seen = [views(texts[p], sources[p], languages[p]) for p in [*wc.chunks([len(t) for t in texts])] or [slice(0, 0)]]
-    both = [Features.joined(parts) for parts in zip(*seen)]
-    known = labels == labels
-    test = known & (np.arange(len(labels)) % 4 == 0)  # for calibration
-    wanted = [np.where(known & ~test, labels, np.nan) for _ in both]
-    free = ~known
-    good = float(np.clip(np.nanmean(labels), 0.02, 0.98)) if known.any() else 0.5
-
-    def learn(features: Features, y: np.ndarray) -> tuple[np.ndarray, float]:
-        used = y == y
-        return fit_logistic(features, np.where(used, y, 0), used.astype(float), penalty=3e-5, rounds=100)
-
-    for k in range(ROUNDS + 1):
-        fitted = [learn(v, y) for v, y in zip(both, wanted)]
-        raw = [v.dot(w) + b for v, (w, b) in zip(both, fitted)]
-        if k == ROUNDS:
-            break
-        for own, other in ((0, 1), (1, 0)):
-            pool = np.flatnonzero(free & (wanted[other] != wanted[other]))
-            order = pool[np.argsort(raw[own][pool], kind="stable")]
-            some = int(EXCHANGED * free.sum())
-            worst, best = order[: int(some * (1 - good))], order[len(order) - int(some * good) :]
-            wanted[other][worst[raw[own][worst] < -1]] = 0
-            wanted[other][best[raw[own][best] > 1]] = 1
-    scaled = [calibrated(r[test], labels[test]) if test.any() else (1.0, 0.0) for r in raw]
-    return Model(*(View(w, b, *s) for (w, b), s in zip(fitted, scaled)))
+    return Lessons(tuple(Features.joined(parts) for parts in zip(*seen)), told)
 
 
-def scores(model: Model, texts: list[str], sources: list, languages: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Combined, text and page probability that each document is good.
+def fit(labelled: Lessons, exchanged: list[Lessons]) -> Model:
+    """Both views, trained on labelled documents (1 good, 0 bad) and on what they told each other.
 
-    The views' calibrated log-odds are added up, so the surer view decides.
+    A quarter of the labelled documents is kept for calibration.
     """
-    odds = [
+    labels = labelled.told[0]
+    test = np.arange(len(labels)) % 4 == 0
+    good = float(np.clip(labels.mean(), 0.02, 0.98)) if len(labels) else 0.5
+    fitted = []
+    for k, features in enumerate(labelled.features):
+        whole = Features.joined([features, *(x.features[k] for x in exchanged)])
+        wanted = np.concatenate([np.where(test, np.nan, labels), *(x.told[k] for x in exchanged)])
+        used = wanted == wanted
+        weights, intercept = fit_logistic(whole, np.where(used, wanted, 0), used.astype(float), penalty=3e-5, rounds=100)
+        raw = features.dot(weights) + intercept
+        fitted.append(View(weights, intercept, *(calibrated(raw[test], labels[test]) if test.any() else (1.0, 0.0))))
+    return Model(*fitted, prior=float(np.log(good / (1 - good))))
+
+
+def log_odds(model: Model, texts: list[str], sources: list, languages: list) -> list[np.ndarray]:
+    """Calibrated log-odds that each document is good, by its text and by its page."""
+    return [
         view.slope * (features.dot(view.weights) + view.intercept) + view.shift
         for view, features in zip(model, views(texts, sources, languages))
     ]
-    return sigmoid(odds[0] + odds[1]), sigmoid(odds[0]), sigmoid(odds[1])
+
+
+def scores(model: Model, texts: list[str], sources: list, languages: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Combined, text and page probability that each document is good.
+
+    The views' log-odds are added up, so the surer view decides; what both of them
+    know without looking counts once.
+    """
+    text, page = log_odds(model, texts, sources, languages)
+    return sigmoid(text + page - model.prior), sigmoid(text), sigmoid(page)
+
+
+def sure_documents(docs: DataFrame, marked: DataFrame, model: Model, size: int) -> DataFrame:
+    """Documents without a label that one view is sure about: doc_id and ``kind``, up to ``size`` texts per kind.
+
+    A kind names the view that learns and what it is told: ``text 1``, ``text 0``,
+    ``page 1`` or ``page 0``. Every unlabelled document is scored; of equal texts one is taken.
+    """
+    scored = score_quality(docs.select("doc_id", "text", "source", "lang"), model)
+    odds = lambda name: F.ln(F.col(name) / (1 - F.col(name)))
+    kinds = [
+        F.when(sign * odds(teacher) >= SURE, F.lit(f"{learner} {told}"))
+        for learner, teacher in (("text", "page_score"), ("page", "text_score")) for told, sign in ((1, 1), (0, -1))
+    ]
+    found = scored.select("doc_id", F.xxhash64("text").alias("content"), F.explode(F.array_compact(F.array(*kinds))).alias("kind"))
+    apart = found.join(marked.select("doc_id"), "doc_id", "left_anti").groupBy("kind", "content").agg(F.min("doc_id").alias("doc_id"))
+    return sample_ids(apart, "kind", size)
 
 
 def train(docs: DataFrame, labels: DataFrame) -> Model:
-    """Fit on up to ``TRAINING_TEXTS`` documents per value of ``labels`` (doc_id, quality), and as many without."""
+    """Fit on up to ``TRAINING_TEXTS`` documents per value of ``labels`` (doc_id, quality), and on all without one.
+
+    Rows without doc_id are not learned from. Without labels both views know nothing.
+    """
+    docs = docs.select("doc_id", "text", "source", "lang")
     marked = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").cast("double").alias("quality"))
-    kinds = docs.select("doc_id").join(marked, "doc_id", "left")
-    ids = sample_ids(kinds, "quality", TRAINING_TEXTS)
-    rows = with_rows(docs.select("doc_id", "text", "source", "lang"), ids).collect()
+    rows = with_rows(docs, sample_ids(docs.select("doc_id").join(marked, "doc_id"), "quality", TRAINING_TEXTS)).collect()
     rows.sort(key=lambda r: r.doc_id * 0x9E3779B97F4A7C15 % (1 << 64))
-    y = np.array([np.nan if r.quality is None else r.quality for r in rows], float)
-    return fit([r.text or "" for r in rows], [r.source for r in rows], [r.lang for r in rows], y)
+    columns = lambda rows: ([r.text or "" for r in rows], [r.source for r in rows], [r.lang for r in rows])
+    y = np.array([r.quality for r in rows], float)
+    labelled, exchanged = lessons(*columns(rows), y, y), []
+    model = fit(labelled, exchanged)
+    for _ in range(ROUNDS if len(rows) else 0):
+        chosen = sure_documents(docs, marked, model, EXCHANGED).groupBy("doc_id").agg(F.collect_list("kind").alias("kinds"))
+        found = sorted(with_rows(docs, chosen).collect(), key=lambda r: r.doc_id)
+        told = [np.array([1.0 if f"{v} 1" in r.kinds else 0.0 if f"{v} 0" in r.kinds else np.nan for r in found]) for v in ("text", "page")]
+        exchanged.append(lessons(*columns(found), *told))
+        model = fit(labelled, exchanged)
+    return model
 
 
 def score_quality(docs: DataFrame, model: Model) -> DataFrame:
