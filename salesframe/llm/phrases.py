@@ -7,8 +7,7 @@ are fingerprints, counts and pointers to an occurrence, never texts:
    set bits in a filter of fixed size. A longer phrase can only be frequent if
    all its pairs are; false hits of the filter cost time, but change no count.
 2. Phrases that pass the filter are counted once more, with a pointer to where
-   each part of a text first has them. Within a part, all occurrences are compared
-   with that one.
+   each task first meets them. All occurrences are compared with that one.
 3. Pointers of frequent fingerprints are followed to the texts. Counts are added up
    by the phrases found there, so phrases that share a fingerprint stay apart.
 
@@ -36,6 +35,8 @@ BLANKS = b" \t"
 #: Bytes of text that are processed at once, and fingerprints that are counted at once.
 PART_BYTES = 1 << 20
 BATCH = 1 << 21
+#: Different phrases that a task holds at once.
+HELD = 1 << 18
 #: The filter has 2**FILTER_BITS bits (8 MB) however large the corpus is.
 FILTER_BITS = 26
 #: Parts in which the phrases of one language are processed.
@@ -171,7 +172,7 @@ def distinct(prints: np.ndarray, phrases: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def pointers(docs: DataFrame, table: np.ndarray, longest: int, bits: int) -> DataFrame:
-    """Phrases that pass the filter, counted in parts of the texts, with a pointer to one occurrence.
+    """Phrases that pass the filter, counted task by task, with a pointer to one occurrence.
 
     Returns ``print``, ``words``, ``times``, the ``key`` of the document and the
     byte in its text (``at``, from 0) where the occurrence begins, and its ``size``.
@@ -180,18 +181,29 @@ def pointers(docs: DataFrame, table: np.ndarray, longest: int, bits: int) -> Dat
     names = ["print", "words", "times", "key", "at", "size"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[tuple[int, bytes], list[int]] = {}
+
+        def counted() -> pa.RecordBatch:
+            rows = np.array(list(held.values()), np.int64).reshape(-1, len(names))
+            held.clear()
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in rows.T], names)
+
         for batch in batches:
             langs, keys = _languages(batch), batch.column("key").to_numpy()
             _, bounds = utf8(batch.column("text"))
             for part in parts(batch.column("text")):
-                words, numbers = part.words, word_numbers(part)
-                found = []
+                words, numbers, text = part.words, word_numbers(part), part.texts.tobytes()
 
                 def add(prints: np.ndarray, n: int, times: np.ndarray, first: np.ndarray) -> None:
-                    rows = words.owner[first]
-                    at = words.starts[first] + part.at - bounds[rows]
-                    size = words.ends[first + n - 1] - words.starts[first] if n else np.zeros(len(first), np.int64)
-                    found.append([prints.view(np.int64), np.full(len(first), n), times, keys[rows], at, size])
+                    rows, starts = words.owner[first], words.starts[first]
+                    ends = words.ends[first + n - 1] if n else starts
+                    columns = (prints.view(np.int64), times, langs[rows], keys[rows], starts, ends, starts + part.at - bounds[rows])
+                    for mark, count, lang, key, start, end, at in zip(*(c.tolist() for c in columns)):
+                        phrase = lang, b" ".join(text[start:end].split()) if n > 1 else text[start:end]
+                        if phrase in held:
+                            held[phrase][2] += count
+                        else:
+                            held[phrase] = [mark, n, count, key, at, end - start]
 
                 if len(words.hashes):  # the empty phrase, once for every word
                     seeds, first, times = np.unique(langs[words.owner], return_index=True, return_counts=True)
@@ -210,8 +222,9 @@ def pointers(docs: DataFrame, table: np.ndarray, longest: int, bits: int) -> Dat
                         phrases = np.column_stack([row_language, *(numbers[first + k] for k in range(n))])
                         one, times = distinct(prints, phrases)
                         add(prints[one], n, times, first[one])
-                if found:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names)
+                if len(held) >= HELD:
+                    yield counted()
+        yield counted()
 
     schema = "print long, words long, times long, key long, at long, size long"
     return docs.select("key", "lang", "text").mapInArrow(run, schema)
