@@ -3,9 +3,10 @@
 Every word sequence gets a fingerprint from prefix polynomials. What is shuffled
 are fingerprints, counts and pointers to an occurrence, never texts:
 
-1. The fingerprints of words and word pairs are counted. Those that are frequent
-   set bits in a filter of fixed size. A longer phrase can only be frequent if
-   all its pairs are; false hits of the filter cost time, but change no count.
+1. The fingerprints of words and word pairs are counted, then those of three words
+   whose pairs are frequent. All frequent ones set bits in a filter of fixed size. A
+   longer phrase can only be frequent if all shorter ones inside it are; false hits
+   of the filter cost time, but change no count.
 2. Phrases that pass the filter are counted once more, with a pointer to where
    each task first meets them. All occurrences are compared with that one.
 3. Pointers of frequent fingerprints are followed to the texts. Counts are added up
@@ -39,6 +40,8 @@ BATCH = 1 << 21
 HELD = 1 << 18
 #: The filter has 2**FILTER_BITS bits (8 MB) however large the corpus is.
 FILTER_BITS = 26
+#: Phrases of up to so many words are looked up in the filter.
+FILTERED = 3
 #: Parts in which the phrases of one language are processed.
 PARTS = 64
 
@@ -108,8 +111,29 @@ def _languages(batch: pa.RecordBatch) -> np.ndarray:
     return wc.hash_words(named.dictionary.to_pylist())[named.indices.to_numpy()]
 
 
-def _short_phrases(docs: DataFrame, bits: int) -> DataFrame:
-    """Counts of the fingerprints of words and word pairs, added up in parts."""
+def _passes(table: np.ndarray, prints: np.ndarray, bits: int) -> np.ndarray:
+    place = prints >> np.uint64(max(0, bits - FILTER_BITS))
+    return (table[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+
+
+def possible_phrases(
+    part: Part, langs: np.ndarray, longest: int, bits: int, table: np.ndarray, known: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The ``fingerprints`` of phrases that may be frequent, by a filter for phrases of up to ``known`` words."""
+    alive = np.ones(len(part.words.hashes) + 1, bool)
+    for n, first, prints in fingerprints(part, langs, longest, bits):
+        kept = alive[first] & alive[first + (n > 1)]  # both phrases inside that are one word shorter
+        if n <= known:
+            kept &= _passes(table, prints, bits)
+        first = first[kept]
+        alive = np.zeros(len(alive), bool)
+        alive[first] = True
+        yield n, first, prints[kept]
+
+
+def _print_counts(docs: DataFrame, sizes: tuple[int, ...], bits: int, table: np.ndarray, known: int) -> DataFrame:
+    """Counts of the fingerprints of possible phrases with so many words, added up in parts."""
+    shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[np.ndarray] = []
@@ -122,7 +146,8 @@ def _short_phrases(docs: DataFrame, bits: int) -> DataFrame:
         for batch in batches:
             langs = _languages(batch)
             for part in parts(batch.column("text")):
-                found += [prints for _, _, prints in fingerprints(part, langs, 2, bits)]
+                phrases = possible_phrases(part, langs, max(sizes), bits, shared.value, known)
+                found += [prints for n, _, prints in phrases if n in sizes]
                 if sum(map(len, found)) >= BATCH:
                     yield counted()
         yield counted()
@@ -131,22 +156,18 @@ def _short_phrases(docs: DataFrame, bits: int) -> DataFrame:
 
 
 def frequent_filter(docs: DataFrame, least: int, bits: int) -> np.ndarray:
-    """Bits that are set for the fingerprints of all words and word pairs found ``least`` times or more."""
-    frequent = _short_phrases(docs, bits).groupBy("print").agg(F.sum("times").alias("times")).where(F.col("times") >= least)
-    place = F.shiftrightunsigned("print", max(0, bits - FILTER_BITS)).alias("place")
-    rows = frequent.select(place).groupBy(F.shiftright("place", 6).alias("at")).agg(
-        F.bit_or(F.expr("shiftleft(1L, int(place & 63))")).alias("bits")
-    ).toArrow()
+    """Bits that are set for the fingerprints of all phrases of up to ``FILTERED`` words found ``least`` times or more."""
     table = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    table[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+    for sizes in ((1, 2), *((n,) for n in range(3, FILTERED + 1))):
+        counts = _print_counts(docs, sizes, bits, table, sizes[0] - 1).groupBy("print").agg(F.sum("times").alias("times"))
+        place = F.shiftrightunsigned("print", max(0, bits - FILTER_BITS)).alias("place")
+        rows = counts.where(F.col("times") >= least).select(place).groupBy(F.shiftright("place", 6).alias("at")).agg(
+            F.bit_or(F.expr("shiftleft(1L, int(place & 63))")).alias("bits")
+        ).toArrow()
+        table[rows["at"].to_numpy()] |= rows["bits"].to_numpy().view(np.uint64)
     return table
 
 
-def _passes(table: np.ndarray, prints: np.ndarray, bits: int) -> np.ndarray:
-    place = prints >> np.uint64(max(0, bits - FILTER_BITS))
-    return (table[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
-
-
 def word_numbers(part: Part) -> np.ndarray:
     """A number for each word of a part that only equal words share, whatever their hashes."""
     words = part.words
@@ -208,15 +229,7 @@ def pointers(docs: DataFrame, table: np.ndarray, longest: int, bits: int) -> Dat
                 if len(words.hashes):  # the empty phrase, once for every word
                     seeds, first, times = np.unique(langs[words.owner], return_index=True, return_counts=True)
                     add(wc.mixed(seeds) >> np.uint64(64 - bits), 0, times, first)
-                alive = np.zeros(len(words.hashes) + 1, bool)
-                for n, first, prints in fingerprints(part, langs, longest, bits):
-                    if n <= 2:
-                        kept = _passes(shared.value, prints, bits)
-                    else:  # both shorter phrases inside have passed
-                        kept = alive[first] & alive[first + 1]
-                    first, prints = first[kept], prints[kept]
-                    alive = np.zeros(len(alive), bool)
-                    alive[first] = True
+                for n, first, prints in possible_phrases(part, langs, longest, bits, shared.value, FILTERED):
                     if len(first):
                         row_language = langs[words.owner[first]].view(np.int64)
                         phrases = np.column_stack([row_language, *(numbers[first + k] for k in range(n))])
