@@ -9,14 +9,16 @@ are fingerprints, counts and pointers to an occurrence, never texts:
    of the filter cost time, but change no count.
 2. Phrases that pass the filter are counted once more, with a pointer to where
    each task first meets them. All occurrences are compared with that one.
-3. Pointers of frequent fingerprints are followed to the texts. Counts are added up
-   by the phrases found there, so phrases that share a fingerprint stay apart.
+3. Counts are added up by fingerprint and a checksum of the phrase's text, so phrases
+   that share a fingerprint stay apart. For frequent ones only, one pointer is
+   followed to its text.
 
 The count of the empty phrase is the number of words. All numbers are exact.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -196,10 +198,11 @@ def pointers(docs: DataFrame, table: np.ndarray, longest: int, bits: int) -> Dat
     """Phrases that pass the filter, counted task by task, with a pointer to one occurrence.
 
     Returns ``print``, ``words``, ``times``, the ``key`` of the document and the
-    byte in its text (``at``, from 0) where the occurrence begins, and its ``size``.
+    byte in its text (``at``, from 0) where the occurrence begins, its ``size``, and a
+    ``checksum`` of the language and the phrase.
     """
     shared = docs.sparkSession.sparkContext.broadcast(table)
-    names = ["print", "words", "times", "key", "at", "size"]
+    names = ["print", "words", "times", "key", "at", "size", "checksum"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[tuple[int, bytes], list[int]] = {}
@@ -224,7 +227,8 @@ def pointers(docs: DataFrame, table: np.ndarray, longest: int, bits: int) -> Dat
                         if phrase in held:
                             held[phrase][2] += count
                         else:
-                            held[phrase] = [mark, n, count, key, at, end - start]
+                            digest = hashlib.blake2b(phrase[1], digest_size=8, salt=lang.to_bytes(8, "little")).digest()
+                            held[phrase] = [mark, n, count, key, at, end - start, int.from_bytes(digest, "little", signed=True)]
 
                 if len(words.hashes):  # the empty phrase, once for every word
                     seeds, first, times = np.unique(langs[words.owner], return_index=True, return_counts=True)
@@ -239,7 +243,7 @@ def pointers(docs: DataFrame, table: np.ndarray, longest: int, bits: int) -> Dat
                     yield counted()
         yield counted()
 
-    schema = "print long, words long, times long, key long, at long, size long"
+    schema = "print long, words long, times long, key long, at long, size long, checksum long"
     return docs.select("key", "lang", "text").mapInArrow(run, schema)
 
 
@@ -261,15 +265,13 @@ def phrase_counts(docs: DataFrame, least: int = 100, longest: int = 5, bits: int
     )
     table = frequent_filter(rows, least, bits)
     found = write_table(pointers(rows, table, longest, bits), new_output_dir(spark, "phrase_pointers"))
-    frequent = found.groupBy("print").agg(F.sum("times").alias("all")).where(F.col("all") >= least).select("print")
-    # one pointer per place, however many equal rows have it
-    wanted = found.join(frequent, "print").groupBy("key", "at", "size", "words").agg(F.sum("times").alias("times"))
+    frequent = found.groupBy("print", "checksum", "words").agg(F.sum("times").alias("times"), F.min(F.struct("key", "at", "size")).alias("place"))
+    wanted = frequent.where(F.col("times") >= least).select("words", "times", "place.*")
     texts = rows.where("text <> ''").dropDuplicates(["key"])
     cut = F.expr("substring(cast(text as binary), int(at) + 1, int(size))").cast("string")
     phrase = F.regexp_replace(F.translate(cut, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), "[ \t]+", " ")
     counts = texts.join(wanted, "key").select("lang", phrase.alias("phrase"), "words", "times")
-    counts = counts.groupBy("lang", "phrase", "words").agg(F.sum("times").alias("times"))
-    return write_table(counts.where(F.col("times") >= least), new_output_dir(spark, "phrase_counts"))
+    return write_table(counts, new_output_dir(spark, "phrase_counts"))
 
 
 def _joined(first: str, size: str) -> F.Column:
