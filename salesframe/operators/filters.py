@@ -106,26 +106,6 @@ def regex_is_valid(spark, pattern: str) -> bool:
     return checked["ok"] is not None
 
 
-def search_match(df: DataFrame, query: Column, regex: bool | Column = True, columns=None,
-                 lowered: bool = False) -> Column:
-    """Whether some searched text, lower-cased, matches ``query`` (already normalised).
-
-    With ``lowered`` the columns already hold lower-cased text.
-    """
-    cols = columns or text_columns(df)
-    cond = None
-    for c in cols:
-        text = F.col(f"`{c}`") if lowered else F.lower(F.col(f"`{c}`"))
-        if isinstance(regex, Column):
-            term = F.when(regex, F.regexp_like(text, query)).otherwise(text.contains(query))
-        elif regex:
-            term = F.regexp_like(text, query)
-        else:
-            term = text.contains(query)
-        cond = term if cond is None else cond | term
-    return F.coalesce(cond, F.lit(False)) if cond is not None else F.lit(False)
-
-
 def search_text(df: DataFrame, query: str | None, regex: bool = True, columns=None) -> DataFrame:
     """Rows where any text column contains the trimmed, lower-cased query.
 

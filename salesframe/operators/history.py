@@ -14,7 +14,7 @@ from salesframe.functions.dates import month_start
 from salesframe.functions.kpis import sum0
 from salesframe.operators.quality import keep_latest
 
-SECONDS_PER_DAY = 24 * 60 * 60
+MICROSECONDS_PER_DAY = 24 * 60 * 60 * 1_000_000
 
 
 def late_arrivals(df: DataFrame, days: int = 7) -> DataFrame:
@@ -26,7 +26,7 @@ def late_arrivals(df: DataFrame, days: int = 7) -> DataFrame:
     first = df.repartition("line_id").groupBy("line_id").agg(
         F.min(F.struct("ingested_at", "exported_at", "order_date", "sales")).alias("_first")
     ).select("_first.*")
-    delay = F.timestamp_diff("SECOND", F.col("order_date"), F.col("ingested_at")) / SECONDS_PER_DAY
+    delay = F.timestamp_diff("MICROSECOND", F.col("order_date"), F.col("ingested_at")) / MICROSECONDS_PER_DAY
     late = F.col("ingested_at") > F.col("order_date") + F.make_dt_interval(F.lit(days))
     arrived = first.select(
         month_start(F.col("ingested_at")).alias("arrival_month"), "order_date",

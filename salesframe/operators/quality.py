@@ -1,5 +1,5 @@
 """Load checks of the text export: missing and unreadable cells, exact copies,
-re-exported lines and the keep-latest upsert."""
+re-exported lines and the latest version of each line."""
 
 from __future__ import annotations
 
@@ -101,26 +101,17 @@ def reexported_lines(df: DataFrame) -> DataFrame:
     return per_line.where(F.col("versions") >= 2)
 
 
-def keep_latest(df: DataFrame, key: str = "line_id", version: str = "exported_at") -> DataFrame:
+def keep_latest(df: DataFrame, key: str = "line_id", version: str = "exported_at", bucket: str | None = None) -> DataFrame:
     """One row per ``key``: the one with the greatest ``version``.
 
     Implemented as ``max`` over a struct led by the version, which is
     deterministic: equal versions are identical copies, and any remaining tie is
     broken by the other columns. Rows are shuffled by ``key`` first, so that
-    whole rows are sorted once, not before and after the shuffle.
+    whole rows are sorted once, not before and after the shuffle. If ``bucket``
+    names a column that follows from the key, they are shuffled by it instead,
+    so that each bucket ends in one task.
     """
-    others = [c for c in df.columns if c not in (key, version)]
-    best = df.repartition(key).groupBy(key).agg(F.max(F.struct(version, *others)).alias("_best"))
-    return best.select(key, "_best.*").select(*df.columns)
-
-
-def upsert_latest(current: DataFrame | None, incoming: DataFrame, key: str = "line_id",
-                  version: str = "exported_at") -> DataFrame:
-    """Merge ``incoming`` into ``current`` keeping the latest version of each key.
-
-    Order-independent and idempotent: merging the same rows again, or merging
-    exports in any order, gives the same table; an older export never replaces
-    a newer one.
-    """
-    rows = incoming if current is None else current.unionByName(incoming.select(*current.columns))
-    return keep_latest(rows, key, version)
+    keys = [bucket, key] if bucket else [key]
+    others = [c for c in df.columns if c not in (*keys, version)]
+    best = df.repartition(keys[0]).groupBy(*keys).agg(F.max(F.struct(version, *others)).alias("_best"))
+    return best.select(*keys, "_best.*").select(*df.columns)

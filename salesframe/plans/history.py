@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesframe.operators import history
 from salesframe.operators.channels import kpis_by_channel
 from salesframe.operators.forecast import forecast_sales
+from salesframe.operators.quality import keep_latest
 from salesframe.plans.sql_common import kpi_sql, with_prepared_text
 from salesframe.plans.text_export import prepared_text
 from salesframe.sources.tables import read_table
@@ -94,5 +95,10 @@ SELECT *, total_sales / nullif(sum(total_sales) OVER (), 0) AS share FROM kpis
 
 
 def sales_forecast(spark: SparkSession, tables_dir: str, months: int = 6) -> DataFrame:
-    """Expected sales per category for the months after the last complete one."""
-    return forecast_sales(prepared_text(spark, tables_dir), months)
+    """Expected sales per category for the months after the last complete one.
+
+    Each line counts once, as last exported. Order dates after the line landed are
+    typing errors and left out, since one of them would move the last month.
+    """
+    rows = prepared_text(spark, tables_dir).select("line_id", "exported_at", "ingested_at", "order_date", "category", "sales")
+    return forecast_sales(keep_latest(rows).where("order_date <= ingested_at"), months)

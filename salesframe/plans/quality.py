@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from salesframe.operators import quality
 from salesframe.plans.sql_common import TEXT_CELLS_SQL, TOKENS_SQL, with_prepared_text
 from salesframe.plans.text_export import TEXT_EXPORT, prepared_text
+from salesframe.sources.bucket_table import merge_latest, read_merged
 from salesframe.sources.tables import new_output_dir, read_table, spread_small_input, write_table
-from salesframe.streaming.ingest import committed_attempts, write_attempt
-from salesframe.streaming.totals import read_latest
 
 
 def export_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,16 +72,14 @@ REEXPORTED_LINES_SQL = (
 def latest_line_versions(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge the prepared export into the keep-latest table in ``table_dir``, keyed by ``line_id``.
 
-    Each run stores the merged table as a new version under ``table_dir`` and
-    the next run starts from the newest complete one, so a failed run changes
-    nothing. Without a folder the export alone forms a new table.
+    Lines lie in hash buckets, and a run rewrites only those that its export
+    touches. A failed run changes nothing. Without a folder the export alone
+    forms a new table.
     """
     table_dir = table_dir or new_output_dir(spark, "latest_line_versions")
-    stored = committed_attempts(spark, table_dir)
-    current = spark.read.parquet(stored[max(stored)]) if stored else None
-    merged = quality.upsert_latest(current, prepared_text(spark, tables_dir, spread=True))
-    write_attempt(merged, table_dir, max(stored, default=-1) + 1)
-    return read_latest(spark, table_dir)
+    rows = prepared_text(spark, tables_dir, spread=True)
+    merge_latest(rows, table_dir)
+    return read_merged(spark, table_dir, rows.schema)
 
 
 LATEST_LINE_VERSIONS_SQL = with_prepared_text(

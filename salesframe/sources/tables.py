@@ -73,11 +73,6 @@ def local_path(path: str) -> str:
     return path
 
 
-def ensure_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_path(path), exist_ok=True)
-
-
 def spread_small_input(df: DataFrame) -> DataFrame:
     """Spread a fact table over every core when its scan has fewer splits than cores.
 

@@ -9,6 +9,7 @@ from salesframe.operators.channels import kpis_by_channel
 from salesframe.operators.forecast import forecast_sales
 from salesframe.operators.quality import keep_latest
 from salesframe.plans import quality
+from salesframe.sources.bucket_table import bucket_folders, merge_latest, read_merged
 
 LINES = "line_id long, exported_at timestamp_ntz, ingested_at timestamp_ntz, order_date timestamp_ntz, sales double"
 
@@ -96,6 +97,27 @@ def test_latest_versions_merge_in_any_order(spark, small_tables, workdir):
         assert merged.exceptAll(expected).isEmpty() and expected.exceptAll(merged).isEmpty()
 
 
+def test_a_small_export_rewrites_only_its_buckets(spark, workdir):
+    schema = "line_id long, exported_at timestamp_ntz, sales double"
+    lines = spark.createDataFrame([(i, day(1, 1), float(i)) for i in range(200)], schema)
+    merge_latest(lines, workdir)
+    before = bucket_folders(spark, workdir)[0]
+    merge_latest(spark.createDataFrame([(7, day(1, 2), 70.0), (7, day(1, 3), 71.0), (8, datetime(2020, 1, 1), 80.0)], schema), workdir)
+    after = bucket_folders(spark, workdir)[0]
+    assert len(before) > 8 and set(before) == set(after)
+    assert 1 <= sum(before[b] != after[b] for b in before) <= 2
+    got = {r.line_id: r.sales for r in read_merged(spark, workdir, lines.schema).collect()}
+    assert got == {i: 71.0 if i == 7 else float(i) for i in range(200)}
+
+
+def test_merging_nothing_gives_an_empty_table(spark, workdir):
+    nothing = spark.createDataFrame([], "line_id long, exported_at timestamp_ntz")
+    merge_latest(nothing, workdir)
+    assert read_merged(spark, workdir, nothing.schema).isEmpty()
+    merge_latest(spark.createDataFrame([(1, day(1, 1))], nothing.schema), workdir)
+    assert read_merged(spark, workdir, nothing.schema).count() == 1
+
+
 def test_keep_latest_sorts_whole_rows_once(spark, small_tables):
     rows = spark.read.parquet(f"{small_tables}/txn_export.parquet")
     plan = keep_latest(rows)._jdf.queryExecution().executedPlan().toString()
