@@ -6,7 +6,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from salesframe.operators.ingest import prepare_csv_rows
@@ -21,18 +21,28 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer.trigger(processingTime=interval or "1 minute")
 
 
+def limited(reader: DataStreamReader, max_files: int | None, max_bytes: int | None) -> DataStreamReader:
+    """``reader`` with batches of at most so many files, or of about so many bytes.
+
+    A batch has costs of its own. Where many small files land, bytes keep the number
+    of batches in line with the amount of data.
+    """
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader
+
+
 def start_text_export_ingest(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
                              schema: StructType, max_files_per_batch: int | None = None,
-                             available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+                             available_now: bool = True, interval: str | None = None,
+                             max_bytes_per_batch: int | None = None) -> StreamingQuery:
     """Prepare text-export Parquet files as they land and append them to ``table_dir``.
 
     Every source row is appended once, repeats as repeats; late rows (old
     order dates) are kept, since no watermark drops anything. The file sink's
     log plus the checkpoint make restarts exactly-once.
     """
-    reader = spark.readStream.schema(schema)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    reader = limited(spark.readStream.schema(schema), max_files_per_batch, max_bytes_per_batch)
     prepared = prepare_text_export(reader.parquet(landing_dir))
     writer = (
         prepared.writeStream.format("parquet")
@@ -45,7 +55,7 @@ def start_text_export_ingest(spark: SparkSession, landing_dir: str, table_dir: s
 
 def start_csv_file_ingest(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
                           max_files_per_batch: int | None = None, available_now: bool = True,
-                          interval: str | None = None) -> StreamingQuery:
+                          interval: str | None = None, max_bytes_per_batch: int | None = None) -> StreamingQuery:
     """Conform and prepare each new CSV file in ``landing_dir`` once and append it.
 
     The file source hands every file to exactly one micro-batch and records
@@ -53,9 +63,7 @@ def start_csv_file_ingest(spark: SparkSession, landing_dir: str, table_dir: str,
     reader and stored with ``write_attempt``, so a batch that is replayed after
     a stop is neither lost nor stored twice.
     """
-    reader = spark.readStream.option("lineSep", "\n")
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    reader = limited(spark.readStream.option("lineSep", "\n"), max_files_per_batch, max_bytes_per_batch)
     lines = reader.text(landing_dir).select("value", "_metadata")
 
     def process(batch: DataFrame, batch_id: int) -> None:

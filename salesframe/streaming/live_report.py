@@ -22,7 +22,7 @@ from salesframe.operators.prepare import prepare_text_export
 from salesframe.operators.quality import keep_latest
 from salesframe.operators.reports import REPORT_KEYS, finish_report, report_partials, zero_total
 from salesframe.sources.paths import join_path
-from salesframe.streaming.ingest import committed_attempts, write_attempt
+from salesframe.streaming.ingest import committed_attempts, limited, write_attempt
 
 FULL_EVERY = 16
 #: Amounts are added up to 12 decimal places; a single one beyond 26 digits counts as missing.
@@ -106,14 +106,12 @@ def report_of(totals: DataFrame) -> DataFrame:
 
 def start_live_report(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, schema: StructType,
                       max_files_per_batch: int | None = None, available_now: bool = True,
-                      interval: str | None = None) -> StreamingQuery:
+                      interval: str | None = None, max_bytes_per_batch: int | None = None) -> StreamingQuery:
     """Keep the sales report of the export files in ``landing_dir`` current in ``table_dir``.
 
     Read it with ``read_latest(spark, table_dir + "/report")``. Late lines always count.
     """
-    reader = spark.readStream.schema(schema)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    reader = limited(spark.readStream.schema(schema), max_files_per_batch, max_bytes_per_batch)
     writer = prepare_text_export(reader.parquet(landing_dir)).writeStream.option("checkpointLocation", checkpoint_dir)
     writer = writer.foreachBatch(lambda batch, batch_id: apply_batch(batch, batch_id, table_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval or "1 minute")

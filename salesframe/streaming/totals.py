@@ -19,15 +19,14 @@ from pyspark.sql.types import StructType
 from salesframe.functions.dates import month_start
 from salesframe.functions.kpis import kpi_partials, kpi_values
 from salesframe.operators.prepare import prepare_feed_export
-from salesframe.streaming.ingest import committed_attempts, write_attempt
+from salesframe.streaming.ingest import committed_attempts, limited, write_attempt
 
 
 def distinct_feed_lines(spark: SparkSession, landing_dir: str, schema: StructType,
-                        max_files_per_batch: int | None = None, dedup_delay: str | None = None) -> DataFrame:
+                        max_files_per_batch: int | None = None, dedup_delay: str | None = None,
+                        max_bytes_per_batch: int | None = None) -> DataFrame:
     """Prepared feed lines as a stream, each ``receipt_line_id`` once."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    reader = limited(spark.readStream.schema(schema), max_files_per_batch, max_bytes_per_batch)
     lines = prepare_feed_export(reader.parquet(landing_dir))
     if dedup_delay:
         return lines.withWatermark("received_at", dedup_delay).dropDuplicatesWithinWatermark(["receipt_line_id"])
@@ -62,9 +61,9 @@ def _start(result: DataFrame, table_dir: str, checkpoint_dir: str, available_now
 def start_feed_kpis(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
                     schema: StructType, max_files_per_batch: int | None = None,
                     dedup_delay: str | None = None, available_now: bool = True,
-                    interval: str | None = None) -> StreamingQuery:
+                    interval: str | None = None, max_bytes_per_batch: int | None = None) -> StreamingQuery:
     """Keep the four headline KPIs of the distinct feed lines current in ``table_dir``."""
-    lines = distinct_feed_lines(spark, landing_dir, schema, max_files_per_batch, dedup_delay)
+    lines = distinct_feed_lines(spark, landing_dir, schema, max_files_per_batch, dedup_delay, max_bytes_per_batch)
     kpis = lines.agg(*kpi_partials()).select(*kpi_values())
     return _start(kpis, table_dir, checkpoint_dir, available_now, interval)
 
@@ -72,12 +71,12 @@ def start_feed_kpis(spark: SparkSession, landing_dir: str, table_dir: str, check
 def start_monthly_feed_sales(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
                              schema: StructType, max_files_per_batch: int | None = None,
                              dedup_delay: str | None = None, available_now: bool = True,
-                             interval: str | None = None) -> StreamingQuery:
+                             interval: str | None = None, max_bytes_per_batch: int | None = None) -> StreamingQuery:
     """Keep monthly sales and profit of the distinct feed lines current in ``table_dir``.
 
     Undated lines are left out; a late line updates its month.
     """
-    lines = distinct_feed_lines(spark, landing_dir, schema, max_files_per_batch, dedup_delay)
+    lines = distinct_feed_lines(spark, landing_dir, schema, max_files_per_batch, dedup_delay, max_bytes_per_batch)
     monthly = (
         lines.where(F.col("order_date").isNotNull())
         .groupBy(month_start(F.col("order_date")).alias("month"))

@@ -86,3 +86,13 @@ def test_replayed_batch_ignores_a_cut_off_attempt(spark, workdir):
     assert committed_attempts(spark, table, 1) == {} and read_batches(spark, table).count() == 3
     write_attempt(rows, table, 1)
     assert read_batches(spark, table).count() == 6 and read_latest(spark, table).count() == 3
+
+
+def test_many_small_files_make_one_batch_when_limited_by_bytes(spark, workdir):
+    landing, table, ck = (os.path.join(workdir, n) for n in ("landing", "table", "ck"))
+    os.makedirs(landing)
+    for i in range(9):
+        with open(os.path.join(landing, f"{i}.csv"), "w") as f:
+            f.write("Region,Qty,Price\nEast,2,1.5\n")
+    run(start_csv_file_ingest(spark, landing, table, ck, max_bytes_per_batch=1 << 20))
+    assert len(committed_attempts(spark, table)) == 1 and read_batches(spark, table).count() == 9
