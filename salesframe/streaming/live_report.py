@@ -97,9 +97,9 @@ def apply_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
 
 
 def report_of(totals: DataFrame) -> DataFrame:
-    """The sections of ``sales_report`` from stored totals."""
+    """The sections of ``sales_report`` from stored totals, added up as decimals so that their order leaves no trace."""
     partials = totals.select(
-        *REPORT_KEYS, F.col("sales_n").alias("_sales_n"), *[F.col(m).cast("double").alias(f"_{m}_sum") for m in MEASURES]
+        *REPORT_KEYS, F.col("sales_n").alias("_sales_n"), *[F.col(m).alias(f"_{m}_sum") for m in MEASURES]
     )
     return finish_report(report_partials(partials, merged=True).unionByName(zero_total(totals.sparkSession)))
 

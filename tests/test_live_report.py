@@ -61,3 +61,14 @@ def test_a_batch_that_was_cut_off_starts_again(spark, workdir):
     os.remove(os.path.join(report.removeprefix("file:"), "_SUCCESS"))  # as a stop leaves it
     live_report.apply_batch(batches[1], 1, workdir)
     assert comparable(read_latest(spark, f"{workdir}/report")) == wanted
+
+
+def test_order_of_stored_totals_leaves_no_trace(spark):
+    amounts = ["0.1", "0.2", "0.3"]
+    reports = []
+    for order in (amounts, amounts[::-1]):
+        rows = [("East", "Toys", None, f"Q{a[-1]}", 1, a) for a in order]
+        totals = spark.createDataFrame(rows, "region string, category string, month date, quarter string, sales_n long, amount string")
+        totals = totals.coalesce(1).select("*", *[totals.amount.cast(live_report.AMOUNT).alias(m) for m in live_report.MEASURES])
+        reports.append(sorted(map(str, live_report.report_of(totals).collect())))
+    assert reports[0] == reports[1] and "total_sales=0.6," in reports[0][-1]
