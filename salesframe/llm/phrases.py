@@ -19,6 +19,7 @@ The count of the empty phrase is the number of words. All numbers are exact.
 from __future__ import annotations
 
 import hashlib
+from array import array
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -205,11 +206,13 @@ def pointers(docs: DataFrame, table: np.ndarray, longest: int, bits: int) -> Dat
     names = ["print", "words", "times", "key", "at", "size", "checksum"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[tuple[int, bytes], list[int]] = {}
+        held: dict[bytes, int] = {}  # the row of each language and phrase; numbers in one array take half the memory
+        numbers_held = array("q")
 
         def counted() -> pa.RecordBatch:
-            rows = np.array(list(held.values()), np.int64).reshape(-1, len(names))
+            rows = np.array(numbers_held, np.int64).reshape(-1, len(names))
             held.clear()
+            del numbers_held[:]
             return pa.RecordBatch.from_arrays([pa.array(c) for c in rows.T], names)
 
         for batch in batches:
@@ -223,12 +226,14 @@ def pointers(docs: DataFrame, table: np.ndarray, longest: int, bits: int) -> Dat
                     ends = words.ends[first + n - 1] if n else starts
                     columns = (prints.view(np.int64), times, langs[rows], keys[rows], starts, ends, starts + part.at - bounds[rows])
                     for mark, count, lang, key, start, end, at in zip(*(c.tolist() for c in columns)):
-                        phrase = lang, b" ".join(text[start:end].split()) if n > 1 else text[start:end]
-                        if phrase in held:
-                            held[phrase][2] += count
+                        phrase = b" ".join(text[start:end].split()) if n > 1 else text[start:end]
+                        language = lang.to_bytes(8, "little")
+                        row = held.setdefault(language + phrase, len(held))
+                        if row * len(names) < len(numbers_held):
+                            numbers_held[row * len(names) + 2] += count
                         else:
-                            digest = hashlib.blake2b(phrase[1], digest_size=8, salt=lang.to_bytes(8, "little")).digest()
-                            held[phrase] = [mark, n, count, key, at, end - start, int.from_bytes(digest, "little", signed=True)]
+                            digest = hashlib.blake2b(phrase, digest_size=8, salt=language).digest()
+                            numbers_held.extend((mark, n, count, key, at, end - start, int.from_bytes(digest, "little", signed=True)))
 
                 if len(words.hashes):  # the empty phrase, once for every word
                     seeds, first, times = np.unique(langs[words.owner], return_index=True, return_counts=True)
