@@ -67,15 +67,18 @@ def fit_logistic(
     return weights[:-1], float(weights[-1])
 
 
-def calibrated(scores: np.ndarray, wanted: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept that turn raw scores into probabilities (Platt scaling, smoothed targets)."""
-    yes, no = wanted.sum(), len(wanted) - wanted.sum()
+def calibrated(scores: np.ndarray, wanted: np.ndarray, times: np.ndarray | float = 1.0) -> tuple[float, float]:
+    """Slope and intercept that turn raw scores into probabilities (Platt scaling, smoothed targets).
+
+    Each score counts so many ``times``.
+    """
+    yes, no = (wanted * times).sum(), ((1 - wanted) * times).sum()
     target = np.where(wanted > 0.5, (yes + 1) / (yes + 2), 1 / (no + 2))
     scale = max(float(np.abs(scores).max(initial=0)), 1e-9)
     x, a, b = scores / scale, 1.0, 0.0
     for _ in range(100):
         p = sigmoid(a * x + b)
-        r, w = p - target, p * (1 - p) + 1e-9
+        r, w = (p - target) * times, (p * (1 - p) + 1e-9) * times
         h = np.array([[(w * x * x).sum() + 1e-3, (w * x).sum()], [(w * x).sum(), w.sum() + 1e-6]])
         step = np.linalg.solve(h, [(r * x).sum() + 1e-3 * a, r.sum()])
         a, b = a - float(np.clip(step[0], -5, 5)), b - float(np.clip(step[1], -5, 5))
