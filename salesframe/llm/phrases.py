@@ -1,17 +1,16 @@
 """Phrases whose words belong together, for each language, by Rabin-Karp fingerprints.
 
-Every word sequence gets a fingerprint from prefix polynomials. What is shuffled
-are fingerprints, counts and pointers to an occurrence, never texts:
+Every word sequence gets a fingerprint from prefix polynomials and a checksum from
+digests of its words. Only both together stand for a phrase, so phrases that share a
+fingerprint stay apart. What is shuffled are these numbers and counts, never documents:
 
-1. The fingerprints of words and word pairs are counted, then those of three words
-   whose pairs are frequent. All frequent ones set bits in a filter of fixed size. A
+1. All words and word pairs are counted, then phrases of three words whose pairs are
+   frequent, then longer ones. Frequent ones set bits in a filter of fixed size. A
    longer phrase can only be frequent if all shorter ones inside it are; false hits
    of the filter cost time, but change no count.
-2. Phrases that pass the filter are counted once more, with a pointer to where
-   each task first meets them. All occurrences are compared with that one.
-3. Counts are added up by fingerprint and a checksum of the phrase's text, so phrases
-   that share a fingerprint stay apart. For frequent ones only, one pointer is
-   followed to its text.
+2. The texts of frequent phrases are looked up in some of the documents, which hold
+   nearly all of them, and those still missing in all documents. Nothing is counted
+   again, so few tasks have to name each phrase, however many there are.
 
 The count of the empty phrase is the number of words. All numbers are exact.
 """
@@ -19,8 +18,9 @@ The count of the empty phrase is the number of words. All numbers are exact.
 from __future__ import annotations
 
 import hashlib
-from array import array
+from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -38,9 +38,13 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 BLANKS = b" \t"
 #: Bytes of text that are processed at once, and fingerprints that are counted at once.
 PART_BYTES = 1 << 20
-BATCH = 1 << 21
-#: Different phrases that a task holds at once.
+BATCH = 1 << 20
+#: Rows that a task hands over at once.
+SENT = 1 << 17
+#: Phrases that a task remembers as named.
 HELD = 1 << 18
+#: Share of the documents in which texts of phrases are looked up first.
+FIRST_SHARE = 1 / 8
 #: The filter has 2**FILTER_BITS bits (8 MB) however large the corpus is.
 FILTER_BITS = 26
 #: Phrases of up to so many words are looked up in the filter.
@@ -134,43 +138,6 @@ def possible_phrases(
         yield n, first, prints[kept]
 
 
-def _print_counts(docs: DataFrame, sizes: tuple[int, ...], bits: int, table: np.ndarray, known: int) -> DataFrame:
-    """Counts of the fingerprints of possible phrases with so many words, added up in parts."""
-    shared = docs.sparkSession.sparkContext.broadcast(table)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: list[np.ndarray] = []
-
-        def counted() -> pa.RecordBatch:
-            prints, times = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
-            found.clear()
-            return pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array(times)], ["print", "times"])
-
-        for batch in batches:
-            langs = _languages(batch)
-            for part in parts(batch.column("text")):
-                phrases = possible_phrases(part, langs, max(sizes), bits, shared.value, known)
-                found += [prints for n, _, prints in phrases if n in sizes]
-                if sum(map(len, found)) >= BATCH:
-                    yield counted()
-        yield counted()
-
-    return docs.select("lang", "text").mapInArrow(run, "print long, times long")
-
-
-def frequent_filter(docs: DataFrame, least: int, bits: int) -> np.ndarray:
-    """Bits that are set for the fingerprints of all phrases of up to ``FILTERED`` words found ``least`` times or more."""
-    table = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    for sizes in ((1, 2), *((n,) for n in range(3, FILTERED + 1))):
-        counts = _print_counts(docs, sizes, bits, table, sizes[0] - 1).groupBy("print").agg(F.sum("times").alias("times"))
-        place = F.shiftrightunsigned("print", max(0, bits - FILTER_BITS)).alias("place")
-        rows = counts.where(F.col("times") >= least).select(place).groupBy(F.shiftright("place", 6).alias("at")).agg(
-            F.bit_or(F.expr("shiftleft(1L, int(place & 63))")).alias("bits")
-        ).toArrow()
-        table[rows["at"].to_numpy()] |= rows["bits"].to_numpy().view(np.uint64)
-    return table
-
-
 def word_numbers(part: Part) -> np.ndarray:
     """A number for each word of a part that only equal words share, whatever their hashes."""
     words = part.words
@@ -187,96 +154,162 @@ def word_numbers(part: Part) -> np.ndarray:
     return np.array([known.setdefault(part.texts[s:e].tobytes(), len(known)) for s, e in spans], np.int64)
 
 
-def distinct(prints: np.ndarray, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first place and the count of each of ``phrases`` (rows of word numbers), given their fingerprints."""
-    _, first, group, times = np.unique(prints, return_index=True, return_inverse=True, return_counts=True)
-    if not np.array_equal(phrases, phrases[first[group]]):  # different phrases share a fingerprint
-        _, first, times = np.unique(phrases, axis=0, return_index=True, return_counts=True)
-    return first, times
-
+def checksums(part: Part, langs: np.ndarray, phrases: list[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
+    """For each length in ``phrases`` (as ``fingerprints`` gives them): checksums of the language and the phrase."""
+    used = np.zeros(len(part.words.hashes) + 1, np.int64)
+    for n, first, _ in phrases:
+        used[first] += 1
+        used[first + n] -= 1
+    used = np.flatnonzero(np.cumsum(used))
+    words, text = wc.Words(*(column[used] for column in part.words)), part.texts.tobytes()
+    numbers = word_numbers(part._replace(words=words))
+    one = np.zeros(numbers.max(initial=-1) + 1, np.int64)
+    one[numbers] = np.arange(len(numbers))
+    spans = zip(words.starts[one].tolist(), words.ends[one].tolist())
+    digests = np.zeros(len(part.words.hashes), np.uint64)
+    digests[used] = np.frombuffer(b"".join([hashlib.blake2b(text[s:e], digest_size=8).digest() for s, e in spans]), np.uint64)[numbers]
+    for n, first, _ in phrases:
+        sums = langs[part.words.owner[first]]
+        for k in range(n):
+            sums = wc.mixed(sums + digests[first + k])
+        yield sums
+
+
+def distinct(prints: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place and the count of each phrase. A phrase may come twice if another one has its checksum."""
+    order = np.argsort(sums)
+    prints, sums = prints[order], sums[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (sums[1:] != sums[:-1]) | (prints[1:] != prints[:-1])
+    first = np.flatnonzero(new)
+    return order[first], np.diff(first, append=len(order))
+
+
+def _empty_print(langs: np.ndarray, bits: int) -> np.ndarray:
+    return wc.mixed(langs) >> np.uint64(64 - bits)
 
-def pointers(docs: DataFrame, table: np.ndarray, longest: int, bits: int) -> DataFrame:
-    """Phrases that pass the filter, counted task by task, with a pointer to one occurrence.
 
-    Returns ``print``, ``words``, ``times``, the ``key`` of the document and the
-    byte in its text (``at``, from 0) where the occurrence begins, its ``size``, and a
-    ``checksum`` of the language and the phrase.
-    """
+def _print_counts(docs: DataFrame, sizes: tuple[int, ...], bits: int, table: np.ndarray, known: int) -> DataFrame:
+    """Counts of possible phrases with so many words, added up in parts; with single words also all words of a language."""
     shared = docs.sparkSession.sparkContext.broadcast(table)
-    names = ["print", "words", "times", "key", "at", "size", "checksum"]
+
+    def rows(prints: np.ndarray, sums: np.ndarray, times: np.ndarray) -> Iterator[pa.RecordBatch]:
+        columns = [prints.view(np.int64), sums.view(np.int64), times]
+        for k in range(0, len(times), SENT):
+            yield pa.RecordBatch.from_arrays([pa.array(c[k : k + SENT]) for c in columns], ["print", "checksum", "times"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[bytes, int] = {}  # the row of each language and phrase; numbers in one array take half the memory
-        numbers_held = array("q")
+        found: list[tuple[np.ndarray, np.ndarray]] = []
+        all_words: Counter[int] = Counter()
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            if found:
+                prints, sums = (np.concatenate(c) for c in zip(*found))
+                found.clear()
+                one, times = distinct(prints, sums)
+                yield from rows(prints[one], sums[one], times)
+
+        for batch in batches:
+            langs = _languages(batch)
+            for part in parts(batch.column("text")):
+                possible = possible_phrases(part, langs, max(sizes), bits, shared.value, known)
+                phrases = [phrase for phrase in possible if phrase[0] in sizes]
+                found += [(prints, sums) for (_, _, prints), sums in zip(phrases, checksums(part, langs, phrases))]
+                if 1 in sizes:
+                    for lang, times in zip(*np.unique(langs[part.words.owner], return_counts=True)):
+                        all_words[int(lang)] += int(times)
+                if sum(len(prints) for prints, _ in found) >= BATCH:
+                    yield from counted()
+        yield from counted()
+        seeds = np.array(list(all_words), np.uint64)
+        yield from rows(_empty_print(seeds, bits), seeds, np.array(list(all_words.values()), np.int64))
+
+    return docs.mapInArrow(run, "print long, checksum long, times long")
+
+
+def _filter(phrases: DataFrame, bits: int) -> np.ndarray:
+    """A filter whose bits are set for the fingerprints of all ``phrases``."""
+    place = F.shiftrightunsigned("print", max(0, bits - FILTER_BITS)).alias("place")
+    rows = phrases.select(place).groupBy(F.shiftright("place", 6).alias("at")).agg(
+        F.bit_or(F.expr("shiftleft(1L, int(place & 63))")).alias("bits")
+    ).toArrow()
+    table = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+    table[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+    return table
+
+
+def frequent_prints(docs: DataFrame, least: int, longest: int, bits: int) -> DataFrame:
+    """``print``, ``checksum`` and ``times`` of all phrases of up to ``longest`` words found ``least`` times or more."""
+    table, found = np.zeros(1 << (FILTER_BITS - 6), np.uint64), []
+    for sizes in ((1, 2), *((n,) for n in range(3, FILTERED + 1)), tuple(range(FILTERED + 1, longest + 1))):
+        sizes = tuple(n for n in sizes if n <= longest)
+        if sizes:
+            counts = _print_counts(docs, sizes, bits, table, sizes[0] - 1).groupBy("print", "checksum").agg(F.sum("times").alias("times"))
+            found.append(write_table(counts.where(F.col("times") >= least), new_output_dir(docs.sparkSession, "phrase_prints")))
+            table |= _filter(found[-1], bits)
+    return reduce(DataFrame.union, found)
 
-        def counted() -> pa.RecordBatch:
-            rows = np.array(numbers_held, np.int64).reshape(-1, len(names))
-            held.clear()
-            del numbers_held[:]
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in rows.T], names)
 
+def phrase_texts(docs: DataFrame, table: np.ndarray, longest: int, bits: int) -> DataFrame:
+    """The phrases that pass a filter, with their language and text, about once for each task that meets them."""
+    shared = docs.sparkSession.sparkContext.broadcast(table)
+    names = ["print", "checksum", "words", "lang", "phrase"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        named: set[tuple[int, int]] = set()
         for batch in batches:
-            langs, keys = _languages(batch), batch.column("key").to_numpy()
-            _, bounds = utf8(batch.column("text"))
+            langs, languages = _languages(batch), batch.column("lang").to_pylist()
             for part in parts(batch.column("text")):
-                words, numbers, text = part.words, word_numbers(part), part.texts.tobytes()
-
-                def add(prints: np.ndarray, n: int, times: np.ndarray, first: np.ndarray) -> None:
-                    rows, starts = words.owner[first], words.starts[first]
-                    ends = words.ends[first + n - 1] if n else starts
-                    columns = (prints.view(np.int64), times, langs[rows], keys[rows], starts, ends, starts + part.at - bounds[rows])
-                    for mark, count, lang, key, start, end, at in zip(*(c.tolist() for c in columns)):
-                        phrase = b" ".join(text[start:end].split()) if n > 1 else text[start:end]
-                        language = lang.to_bytes(8, "little")
-                        row = held.setdefault(language + phrase, len(held))
-                        if row * len(names) < len(numbers_held):
-                            numbers_held[row * len(names) + 2] += count
-                        else:
-                            digest = hashlib.blake2b(phrase, digest_size=8, salt=language).digest()
-                            numbers_held.extend((mark, n, count, key, at, end - start, int.from_bytes(digest, "little", signed=True)))
-
-                if len(words.hashes):  # the empty phrase, once for every word
-                    seeds, first, times = np.unique(langs[words.owner], return_index=True, return_counts=True)
-                    add(wc.mixed(seeds) >> np.uint64(64 - bits), 0, times, first)
-                for n, first, prints in possible_phrases(part, langs, longest, bits, shared.value, FILTERED):
-                    if len(first):
-                        row_language = langs[words.owner[first]].view(np.int64)
-                        phrases = np.column_stack([row_language, *(numbers[first + k] for k in range(n))])
-                        one, times = distinct(prints, phrases)
-                        add(prints[one], n, times, first[one])
-                if len(held) >= HELD:
-                    yield counted()
-        yield counted()
-
-    schema = "print long, words long, times long, key long, at long, size long, checksum long"
-    return docs.select("key", "lang", "text").mapInArrow(run, schema)
+                words, text, rows = part.words, part.texts.tobytes(), []
+
+                def add(n: int, first: np.ndarray, prints: np.ndarray, sums: np.ndarray) -> None:
+                    ends = words.ends[first + n - 1] if n else words.starts[first]
+                    columns = (prints.view(np.int64), sums.view(np.int64), words.owner[first], words.starts[first], ends)
+                    for mark, checksum, row, start, end in zip(*(c.tolist() for c in columns)):
+                        if (mark, checksum) not in named:
+                            named.add((mark, checksum))
+                            phrase = b" ".join(text[start:end].split()) if n > 1 else text[start:end]
+                            rows.append((mark, checksum, n, languages[row], phrase))
+
+                seeds, first = np.unique(langs[words.owner], return_index=True)
+                add(0, first, _empty_print(seeds, bits), seeds)
+                hits = []
+                for n, first, prints in fingerprints(part, langs, longest, bits):
+                    kept = _passes(shared.value, prints, bits)
+                    hits.append((n, first[kept], prints[kept]))
+                for (n, first, prints), sums in zip(hits, checksums(part, langs, hits)):
+                    one, _ = distinct(prints, sums)
+                    add(n, first[one], prints[one], sums[one])
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
+                if len(named) >= HELD:
+                    named.clear()
+
+    found = docs.mapInArrow(run, "print long, checksum long, words long, lang string, phrase binary")
+    return found.withColumn("phrase", F.col("phrase").cast("string"))
 
 
 def phrase_counts(docs: DataFrame, least: int = 100, longest: int = 5, bits: int = 64) -> DataFrame:
     """How often each phrase of up to ``longest`` words occurs in each language, if ``least`` times or more.
 
-    ``docs`` needs ``lang`` and ``text``; other columns tell rows apart. A-Z are
-    lower-cased, overlapping occurrences count, and no phrase spans two pieces.
-    Returns ``lang``, ``phrase`` (words joined by one space), ``words`` and
-    ``times``; the empty phrase has the number of all words. Null texts are empty, null
-    languages are ``und``, repeated rows count each time, and an empty table gives
-    an empty one. Fingerprints of fewer ``bits`` make more collisions to sort out.
+    ``docs`` needs ``lang`` and ``text``. A-Z are lower-cased, overlapping occurrences
+    count, and no phrase spans two pieces. Returns ``lang``, ``phrase`` (words joined
+    by one space), ``words`` and ``times``; the empty phrase has the number of all
+    words. Null texts are empty, null languages are ``und``, repeated rows count each
+    time, and an empty table gives an empty one. Fingerprints of fewer ``bits`` make
+    more collisions to sort out.
     """
-    spark = docs.sparkSession
-    columns = docs.select(*[F.col(f"`{c}`").cast("string") for c in ("doc_id", "lang", "text") if c in docs.columns])
-    rows = columns.select(
-        F.xxhash64(*[F.coalesce(F.col(c), F.lit("\x00")) for c in columns.columns]).alias("key"),
-        F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"),
-    )
-    table = frequent_filter(rows, least, bits)
-    found = write_table(pointers(rows, table, longest, bits), new_output_dir(spark, "phrase_pointers"))
-    frequent = found.groupBy("print", "checksum", "words").agg(F.sum("times").alias("times"), F.min(F.struct("key", "at", "size")).alias("place"))
-    wanted = frequent.where(F.col("times") >= least).select("words", "times", "place.*")
-    texts = rows.where("text <> ''").dropDuplicates(["key"])
-    cut = F.expr("substring(cast(text as binary), int(at) + 1, int(size))").cast("string")
-    phrase = F.regexp_replace(F.translate(cut, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), "[ \t]+", " ")
-    counts = texts.join(wanted, "key").select("lang", phrase.alias("phrase"), "words", "times")
-    return write_table(counts, new_output_dir(spark, "phrase_counts"))
+    text = lambda name, default: F.coalesce(F.col(name).cast("string"), F.lit(default)).alias(name)
+    rows = docs.select(text("lang", UNKNOWN), text("text", ""))
+    missing, found = frequent_prints(rows, least, longest, bits), []
+    for some in (rows.sample(FIRST_SHARE, seed=1).hint("rebalance"), rows):
+        table = _filter(missing, bits)
+        if found and not table.any():
+            break
+        texts = phrase_texts(some, table, longest, bits).dropDuplicates(["print", "checksum"])
+        found.append(write_table(missing.join(texts, ["print", "checksum"]), new_output_dir(docs.sparkSession, "phrase_counts")))
+        missing = missing.join(found[-1], ["print", "checksum"], "left_anti")
+    return reduce(DataFrame.union, found).select("lang", "phrase", "words", "times")
 
 
 def _joined(first: str, size: str) -> F.Column:

@@ -71,6 +71,22 @@ def test_counts_match_a_plain_count_even_where_fingerprints_collide(documents, t
         assert len(found) == len(expected)
 
 
+def test_phrases_are_stored_once_however_many_tasks_meet_them(documents, monkeypatch):
+    stored, write = [], phrases.write_table
+    monkeypatch.setattr(phrases, "write_table", lambda *args: stored.append(write(*args)) or stored[-1])
+    found = phrases.phrase_counts(documents.repartition(12), least=20, longest=3).count()
+    assert found > 100
+    assert sum(table.count() for table in stored) <= 2 * found  # once with its count, once with its text
+
+
+def test_texts_of_phrases_that_only_one_document_holds_are_found(spark):
+    """Invented texts, each of which repeats a word of its own."""
+    rows = [("en", f"word{i} " * 30) for i in range(40)]
+    found = phrases.phrase_counts(spark.createDataFrame(rows, "lang string, text string"), least=20, longest=2).collect()
+    expected = {" ".join([f"word{i}"] * n): 31 - n for i in range(40) for n in (1, 2)} | {"": 1200}
+    assert {r.phrase: r.times for r in found} == expected and len(found) == len(expected)
+
+
 def test_collocations_match_brute_force(documents, texts):
     found = phrases.collocations(documents, least=6, longest=5, size=40)
     assert sorted(map(tuple, found.collect())) == sorted(brute_force(texts, 6, 5, 40))
